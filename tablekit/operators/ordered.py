@@ -207,3 +207,22 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
         value = F.col("lo_v")
     return per_q.agg(*[F.max(F.when(F.col("q") == i, value)).alias(f"q{i}")
                        for i in range(len(probs))])
+
+
+def forward_fill(df: DataFrame, cols: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
+    """Carry each column's last non-NULL value down in ``order``; leading NULLs
+    stay. Works over balanced ranges: each range fills from its own rows, and
+    its first rows take the last value of earlier ranges from a small table."""
+    numbered = with_row_no(df, list(order), name="_tk_ff", keep_range=True)
+    inside = Window.partitionBy(_PART).orderBy("_tk_ff").rowsBetween(Window.unboundedPreceding, 0)
+    filled = numbered.select("*", *[F.last(c, ignorenulls=True).over(inside).alias(f"_tk_in_{i}")
+                                    for i, c in enumerate(cols)])
+    last_per_range = numbered.groupBy(_PART).agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_tk_ff"))).alias(f"_tk_last_{i}")
+        for i, c in enumerate(cols)])
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_per_range.select(_PART, *[F.last(f"_tk_last_{i}", ignorenulls=True).over(earlier)
+                                             .alias(f"_tk_carry_{i}") for i in range(len(cols))])
+    joined = filled.join(F.broadcast(carried), _PART, "left")
+    return joined.select(*[F.coalesce(F.col(f"_tk_in_{cols.index(c)}"), F.col(f"_tk_carry_{cols.index(c)}"))
+                           .alias(c) if c in cols else F.col(f"`{c}`") for c in df.columns])
