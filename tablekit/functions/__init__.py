@@ -121,28 +121,36 @@ def days_before(now: ColumnOrName, days: int) -> Column:
     return _col(now) - F.make_dt_interval(F.lit(days))
 
 
-def parse_duration(c: ColumnOrName, strict: bool = True) -> Column:
-    """``HH:MM:SS`` (hours unbounded) or ``N days HH:MM:SS`` to a day-time interval.
+DURATION_SHAPE = r"^(\d+ days? )?\d+:[0-5]\d:[0-5]\d(\.\d+)?$"
+
+
+def duration_text_seconds(c: ColumnOrName, strict: bool = True) -> Column:
+    """Whole seconds of ``HH:MM:SS`` text (hours unbounded) or ``N days HH:MM:SS``.
 
-    With ``strict`` a non-NULL text of another shape fails the job; otherwise it
-    is NULL.
+    One pattern test, then plain splits. With ``strict`` a non-NULL text of
+    another shape fails the job; otherwise it gives NULL. Select the result as a
+    column before using it twice, so that it is computed once per row.
     """
     text = F.trim(_col(c))
-    pattern = r"^(?:(\d+) days? )?(\d+):([0-5]\d):([0-5]\d(?:\.\d+)?)$"
-    ok = text.rlike(pattern)
-    days = F.coalesce(F.regexp_extract(text, pattern, 1).try_cast("int"), F.lit(0))
-    interval = F.make_dt_interval(
-        days,
-        F.regexp_extract(text, pattern, 2).cast("int"),
-        F.regexp_extract(text, pattern, 3).cast("int"),
-        F.regexp_extract(text, pattern, 4).cast("decimal(18,6)"))
-    value = F.when(ok, interval)
+    ok = text.rlike(DURATION_SHAPE)
+    words = F.split(text, " ")
+    days = F.when(F.size(words) > 1, F.element_at(words, 1).cast("long")).otherwise(F.lit(0))
+    hms = F.split(F.element_at(words, -1), ":")
+    seconds = (days * 86400 + F.element_at(hms, 1).cast("long") * 3600
+               + F.element_at(hms, 2).cast("long") * 60
+               + F.floor(F.element_at(hms, 3).cast("double")).cast("long"))
+    value = F.when(ok, seconds)
     if strict:
         return F.when(text.isNotNull() & ~ok,
                       F.raise_error(F.concat(F.lit("bad duration: "), text))).otherwise(value)
     return value
 
 
+def parse_duration(c: ColumnOrName, strict: bool = True) -> Column:
+    """``HH:MM:SS`` or ``N days HH:MM:SS`` text to a day-time interval."""
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), duration_text_seconds(c, strict))
+
+
 def duration_seconds(c: ColumnOrName) -> Column:
     """Whole seconds of a day-time interval."""
     return F.floor(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),

@@ -17,6 +17,7 @@ the balanced ranges plus a fix-up for the first row of each range.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +51,15 @@ def ensure_checkpoint_dir(spark) -> str:
     return value
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint folder
+    and read it back, cutting the lineage."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tablekit-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -77,8 +87,9 @@ def with_row_no(df: DataFrame, order: Sequence[SortKey], name: str = "row_no",
     ranged = (ranged.withColumn(_PART, F.shiftright(F.col(_MID), 33).cast("int"))
               .withColumn(_LOCAL, F.col(_MID).bitwiseAND(F.lit((1 << 33) - 1)))
               .drop(_MID, _TIE))
-    # Fix the numbering: a re-run task must not renumber rows differently.
-    fixed = ranged.checkpoint(eager=True)
+    # Fix the numbering by writing it out: a re-run task must not renumber rows,
+    # and later passes read only the columns they need.
+    fixed = _materialise(ranged)
     sizes = fixed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_tk_n"))
     offsets = sizes.select(
         _PART,

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.functions import format_seconds, parse_duration, duration_seconds
+from tablekit.functions import duration_text_seconds, format_seconds
 from tablekit.operators.quality import CheckFailed, check_schema, require
 from tablekit.sources.sinks import write_csv
 
@@ -75,11 +75,12 @@ def compile_rules(rules: DataFrame) -> dict[str, Column]:
 def map_records(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Mapped records; Duration normalised to ``HH:MM:SS`` (hours unbounded)."""
     exprs = compile_rules(rules)
-    return records.select(
+    parsed = records.select(
         F.col("id").cast("long").alias("id"),
         *[exprs[f].alias(f) for f in FIELDS],
-        format_seconds(duration_seconds(parse_duration("Duration"))).alias("Duration"),
+        duration_text_seconds("Duration").alias("_seconds"),
         F.col("PointsGained").cast("long").alias("PointsGained"))
+    return parsed.select("id", *FIELDS, format_seconds("_seconds").alias("Duration"), "PointsGained")
 
 
 def group_records(mapped: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def group_records(mapped: DataFrame) -> DataFrame:
     values); add each id's total points. Rows with a NULL key are dropped."""
     kept = mapped.where(F.col("id").isNotNull() & F.col("Channel").isNotNull()
                         & F.col("Language").isNotNull() & F.col("CustomFields").isNotNull())
-    seconds = duration_seconds(parse_duration("Duration"))
+    seconds = duration_text_seconds("Duration")
     grouped = kept.groupBy(*GROUP_KEYS).agg(F.sum(seconds).alias("_seconds"),
                                             F.sum("PointsGained").cast("long").alias("PointsGained"))
     totals = kept.groupBy("id").agg(F.sum("PointsGained").cast("long").alias("TotalPointsGained"))
