@@ -162,11 +162,13 @@ def format_seconds(seconds: ColumnOrName, style: str = "hms") -> Column:
     """Whole seconds as ``HH:MM:SS`` (hours unbounded) or ``N days HH:MM:SS``."""
     s = _col(seconds).cast("long")
     if style == "days":
-        return F.format_string("%d days %02d:%02d:%02d", F.floor(s / 86400).cast("long"),
+        text = F.format_string("%d days %02d:%02d:%02d", F.floor(s / 86400).cast("long"),
                                F.floor((s % 86400) / 3600).cast("long"),
                                F.floor((s % 3600) / 60).cast("long"), s % 60)
-    return F.format_string("%02d:%02d:%02d", F.floor(s / 3600).cast("long"),
-                           F.floor((s % 3600) / 60).cast("long"), s % 60)
+    else:
+        text = F.format_string("%02d:%02d:%02d", F.floor(s / 3600).cast("long"),
+                               F.floor((s % 3600) / 60).cast("long"), s % 60)
+    return F.when(s.isNotNull(), text)
 
 
 def format_duration(c: ColumnOrName, style: str = "hms") -> Column:

@@ -180,44 +180,51 @@ def with_position(df: DataFrame, order: Sequence[SortKey], name: str = "position
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
                     method: str = "linear") -> DataFrame:
-    """Exact quantiles of ``col`` (NULLs ignored) as one row ``q0, q1, ...``.
+    """Exact quantiles of ``col`` (NULLs ignored) as one row ``q0, q1, ...``;
+    see ``exact_quantiles_by``. Use the row as a scalar subquery."""
+    grouped = df.select(F.lit(0).alias("_tk_g"), F.col(col).alias("_tk_v"))
+    return exact_quantiles_by(grouped, "_tk_g", "_tk_v", probs, method).drop("_tk_g")
+
+
+def exact_quantiles_by(df: DataFrame, group: str, value: str, probs: Sequence[float],
+                       method: str = "linear") -> DataFrame:
+    """Exact quantiles of ``value`` per ``group`` (NULL values ignored), one row
+    per group with columns ``q0, q1, ...``.
 
     ``linear`` interpolates at position p·(n−1) of the sorted values;
     ``lower`` takes the smallest value whose cumulative share is at least p.
-    The values are ranked with ``with_row_no``; no value list is gathered in one
-    task. The result is a one-row DataFrame to use as a scalar subquery.
+    All groups are ranked in one distributed pass (``with_row_no`` over
+    ``(group, value)``); only the few rows at the wanted positions are picked
+    out, through a broadcast table of positions. No value list is gathered.
     """
-    values = df.select(F.col(col).alias("_tk_v")).where(F.col("_tk_v").isNotNull())
-    numbered = with_row_no(values, ["_tk_v"], name="_tk_i")
-    total = values.agg(F.count(F.lit(1)).alias("_tk_total"))
-    wanted = []
-    for i, p in enumerate(probs):
+    values = df.select(F.col(group).alias("_tk_g"), F.col(value).alias("_tk_v")) \
+        .where(F.col("_tk_v").isNotNull())
+    numbered = with_row_no(values, ["_tk_g", "_tk_v"], name="_tk_i")
+    bounds = numbered.groupBy("_tk_g").agg(F.min("_tk_i").alias("_tk_first"),
+                                           F.count(F.lit(1)).alias("_tk_n"))
+    targets = []
+    for q, p in enumerate(probs):
         if method == "linear":
-            pos = F.lit(p) * (F.col("_tk_total") - 1)
+            pos = F.lit(p) * (F.col("_tk_n") - 1)
             lo, hi = F.floor(pos), F.ceil(pos)
-            wanted.append((i, lo, hi, pos - lo))
+            frac = pos - lo
         else:
-            k = F.greatest(F.ceil(F.lit(p) * F.col("_tk_total")) - 1, F.lit(0))
-            wanted.append((i, k, k, F.lit(0.0)))
-    targets = total.select(*[F.struct(lo.cast("long").alias("lo"), hi.cast("long").alias("hi"),
-                                      frac.cast("double").alias("frac")).alias(f"_tk_t{i}")
-                             for i, lo, hi, frac in wanted])
-    positions = targets.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("q"), F.col(f"_tk_t{i}.lo").alias("lo"),
-                 F.col(f"_tk_t{i}.hi").alias("hi"), F.col(f"_tk_t{i}.frac").alias("frac"))
-        for i, *_ in wanted])).alias("t")).select("t.*")
-    pos_rows = positions.select("q", F.col("lo").alias("_tk_i"), F.lit("lo").alias("side")).unionByName(
-        positions.select("q", F.col("hi").alias("_tk_i"), F.lit("hi").alias("side")))
-    picked = numbered.join(F.broadcast(pos_rows), "_tk_i")
-    per_q = (picked.groupBy("q").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("_tk_v"))).alias("lo_v"),
-        F.max(F.when(F.col("side") == "hi", F.col("_tk_v"))).alias("hi_v"))
-        .join(F.broadcast(positions.select("q", "frac")), "q"))
-    value = F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac")
-    if method != "linear":
-        value = F.col("lo_v")
-    return per_q.agg(*[F.max(F.when(F.col("q") == i, value)).alias(f"q{i}")
-                       for i in range(len(probs))])
+            lo = hi = F.greatest(F.ceil(F.lit(p) * F.col("_tk_n")) - 1, F.lit(0))
+            frac = F.lit(0.0)
+        targets.append(F.struct(F.lit(q).alias("q"), (F.col("_tk_first") + lo).cast("long").alias("lo"),
+                                (F.col("_tk_first") + hi).cast("long").alias("hi"),
+                                frac.cast("double").alias("frac")))
+    wanted = bounds.select("_tk_g", F.explode(F.array(*targets)).alias("t")).select("_tk_g", "t.*")
+    positions = (wanted.select("_tk_g", "q", F.col("lo").alias("_tk_i"), F.lit(True).alias("is_lo"))
+                 .unionByName(wanted.select("_tk_g", "q", F.col("hi").alias("_tk_i"), F.lit(False).alias("is_lo"))))
+    picked = numbered.join(F.broadcast(positions), ["_tk_g", "_tk_i"])
+    per_q = (picked.groupBy("_tk_g", "q").agg(F.max(F.when(F.col("is_lo"), F.col("_tk_v"))).alias("lo_v"),
+                                              F.max(F.when(~F.col("is_lo"), F.col("_tk_v"))).alias("hi_v"))
+             .join(wanted.select("_tk_g", "q", "frac"), ["_tk_g", "q"]))
+    v = F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac") if method == "linear" else F.col("lo_v")
+    out = per_q.groupBy("_tk_g").agg(*[F.max(F.when(F.col("q") == q, v)).alias(f"q{q}")
+                                       for q in range(len(probs))])
+    return out.withColumnRenamed("_tk_g", group)
 
 
 def forward_fill(df: DataFrame, cols: Sequence[str], order: Sequence[SortKey]) -> DataFrame:

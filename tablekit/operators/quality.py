@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, FloatType, NumericType, StringType,
                                StructType, TimestampNTZType, TimestampType)
 
-from tablekit.operators.ordered import exact_quantiles
+from tablekit.operators.ordered import exact_quantiles_by
 
 
 class CheckFailed(ValueError):
@@ -150,26 +150,41 @@ def duplicate_count(df: DataFrame, name: str | None = None) -> DataFrame:
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: n, mean, sample standard deviation, min, exact
-    linearly interpolated quartiles, max. NaN is treated as NULL."""
+    linearly interpolated quartiles, max. NaN is treated as NULL. One aggregate
+    pass for the moments and one ranking pass for the quartiles of all columns."""
     if cols is None:
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    out = None
-    for c in cols:
-        dtype = df.schema[c].dataType
-        v = F.col(c).cast("double")
-        if isinstance(dtype, (DoubleType, FloatType)):
+
+    def value(c: str) -> Column:
+        v = F.col(f"`{c}`").cast("double")
+        if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
             v = F.when(~F.isnan(v), v)
-        values = df.select(v.alias("v"))
-        basic = values.agg(F.count("v").alias("n"), F.avg("v").alias("mean"),
-                           F.stddev_samp("v").alias("stddev"),
-                           F.min("v").alias("min"), F.max("v").alias("max"))
-        qs = exact_quantiles(values, "v", [0.25, 0.5, 0.75])
-        row = _one_row_join(basic, qs).select(
-            F.lit(c).alias("column_name"), F.col("n").cast("long").alias("n"),
-            "mean", "stddev", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
-            F.col("q2").alias("q75"), "max")
-        out = row if out is None else out.unionByName(row)
-    return out
+        return v
+
+    return _describe(df, cols, value, lambda c: c)
+
+
+def _describe(df: DataFrame, cols: Sequence[str], value, back, with_spread: bool = True) -> DataFrame:
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"), value(c).alias("v"))
+        for i, c in enumerate(cols)])).alias("x")).select("x.*")
+    moments = [F.count("v").alias("n"), F.min("v").alias("min"), F.max("v").alias("max")]
+    if with_spread:
+        moments += [F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev")]
+    else:
+        moments += [(F.sum(F.col("v").cast("decimal(38,0)")) / F.count("v")).alias("mean")]
+    stats = long.groupBy("ordinal", "column_name").agg(*moments)
+    qs = exact_quantiles_by(long.select("ordinal", "v"), "ordinal", "v", [0.25, 0.5, 0.75])
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "ordinal int, column_name string")
+    joined = (names.join(stats, ["ordinal", "column_name"], "left").join(qs, "ordinal", "left")
+              .orderBy("ordinal"))
+    out = [F.col("column_name"), F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+           back(F.col("mean")).alias("mean")]
+    if with_spread:
+        out.append(F.col("stddev"))
+    out += [back(F.col("min")).alias("min"), back(F.col("q0")).alias("q25"), back(F.col("q1")).alias("q50"),
+            back(F.col("q2")).alias("q75"), back(F.col("max")).alias("max")]
+    return joined.select(*out)
 
 
 def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -188,24 +203,13 @@ def describe_temporal(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
                 if isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType))]
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
+    def value(c: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", epoch, F.col(f"`{c}`").cast("timestamp_ntz")).cast("double")
+
     def back(micros: Column) -> Column:
         return F.timestamp_add("MICROSECOND", F.floor(micros).cast("long"), epoch)
 
-    out = None
-    for c in cols:
-        ts = F.col(c).cast("timestamp_ntz")
-        values = df.select(F.timestamp_diff("MICROSECOND", epoch, ts).alias("v"))
-        basic = values.agg(F.count("v").alias("n"),
-                           (F.sum(F.col("v").cast("decimal(38,0)")) / F.count("v")).alias("mean"),
-                           F.min("v").alias("min"), F.max("v").alias("max"))
-        qs = exact_quantiles(values, "v", [0.25, 0.5, 0.75])
-        row = _one_row_join(basic, qs).select(
-            F.lit(c).alias("column_name"), F.col("n").cast("long").alias("n"),
-            back(F.col("mean")).alias("mean"), back(F.col("min")).alias("min"),
-            back(F.col("q0")).alias("q25"), back(F.col("q1")).alias("q50"),
-            back(F.col("q2")).alias("q75"), back(F.col("max")).alias("max"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    return _describe(df, cols, value, back, with_spread=False)
 
 
 def describe_text(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -130,7 +130,8 @@ def ticket_times_micros(completed: DataFrame) -> DataFrame:
         F.min(F.when((F.col("previous_status") == F.lit("new"))
                      & (F.col("updater_id") != F.col("prev_updater_id")), F.col("prev_micros")))
         .alias("first_reply_micros"))
-    openings = completed.where(F.col("status") == F.lit("new")).select("ticket_id", "created_at")
+    # Openings come from the same ranked rows, so the log is not completed twice.
+    openings = d.where(F.col("status") == F.lit("new")).select("ticket_id", "created_at")
     return (openings.join(per_ticket, "ticket_id", "left")
             .withColumn("total_micros",
                         F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("solved_at"))))
