@@ -244,3 +244,45 @@ def forward_fill(df: DataFrame, cols: Sequence[str], order: Sequence[SortKey]) -
     joined = filled.join(F.broadcast(carried), _PART, "left")
     return joined.select(*[F.coalesce(F.col(f"_tk_in_{cols.index(c)}"), F.col(f"_tk_carry_{cols.index(c)}"))
                            .alias(c) if c in cols else F.col(f"`{c}`") for c in df.columns])
+
+
+def sequence_in_group(df: DataFrame, key: Sequence[str], order: Sequence[SortKey],
+                      name: str = "seq") -> DataFrame:
+    """Number each key's rows 1, 2, ... in ``order``. Rows are numbered globally
+    over balanced ranges and each key's first number is subtracted, so a key
+    with most of the rows is still spread over many tasks."""
+    numbered = with_row_no(df, [F.col(k) for k in key] + list(order), name="_tk_seq")
+    firsts = numbered.groupBy(*key).agg(F.min("_tk_seq").alias("_tk_first"))
+    return (numbered.join(firsts, list(key), "left")
+            .withColumn(name, F.col("_tk_seq") - F.col("_tk_first") + 1)
+            .drop("_tk_seq", "_tk_first"))
+
+
+def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole last row of each key in ``order`` (later order columns break
+    ties). An aggregate: partial results are combined before the shuffle."""
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return (df.groupBy(*key).agg(F.max_by(row, F.struct(*[F.col(c) for c in order])).alias("_tk_row"))
+            .select(*[F.col(f"_tk_row.`{c}`").alias(c) for c in df.columns]))
+
+
+def top_n_per_group(df: DataFrame, key: Sequence[str], order: Sequence[Column], n: int = 1,
+                    name: str = "rank") -> DataFrame:
+    """The best ``n`` rows of each group (ties are not all kept). Spark plans the
+    rank filter as a group limit applied on every task before the shuffle, so a
+    large group sends at most ``n`` rows per task."""
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
+
+
+def nth_in_group(df: DataFrame, key: Sequence[str], order: Sequence[SortKey], cols: Sequence[str],
+                 n: int) -> DataFrame:
+    """Columns of each key's ``n``-th row in ``order`` (1-based; negative counts
+    from the end), one row per key that has one."""
+    seq = sequence_in_group(df, key, order, "_tk_nth")
+    if n < 0:
+        sizes = seq.groupBy(*key).agg(F.max("_tk_nth").alias("_tk_size"))
+        seq = seq.join(sizes, list(key)).where(F.col("_tk_nth") == F.col("_tk_size") + n + 1)
+    else:
+        seq = seq.where(F.col("_tk_nth") == n)
+    return seq.select(*key, *cols)

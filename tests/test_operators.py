@@ -81,3 +81,15 @@ def test_small_operators(spark):
     assert [r.cust for r in keys_missing_state(df, "cust", "s", ["y"]).collect()] == [2]
     assert sorted(r.s for r in except_members(df, "s", df.where("s = 'y'")).collect()) == ["x"]
     assert broadcast_if_small(df, 10).count() == 3
+
+
+def test_group_sequences(spark):
+    from tablekit.operators.ordered import latest_per_key, nth_in_group, sequence_in_group, top_n_per_group
+    df = spark.range(0, 600).select((F.col("id") % 3).alias("k"), F.col("id").alias("t"))
+    seq = {(r.k, r.t): r.seq for r in sequence_in_group(df, ["k"], ["t"]).collect()}
+    assert seq[(0, 0)] == 1 and seq[(0, 3)] == 2 and seq[(2, 599)] == 200
+    assert sorted(tuple(r) for r in latest_per_key(df, ["k"], ["t"]).collect()) == [(0, 597), (1, 598), (2, 599)]
+    top = top_n_per_group(df, ["k"], [F.col("t").desc()], n=2).select("k", "t").collect()
+    assert sorted(tuple(r) for r in top) == [(0, 594), (0, 597), (1, 595), (1, 598), (2, 596), (2, 599)]
+    assert sorted(tuple(r) for r in nth_in_group(df, ["k"], ["t"], ["t"], 2).collect()) == [(0, 3), (1, 4), (2, 5)]
+    assert sorted(tuple(r) for r in nth_in_group(df, ["k"], ["t"], ["t"], -1).collect()) == [(0, 597), (1, 598), (2, 599)]
