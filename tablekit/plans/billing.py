@@ -70,14 +70,16 @@ def _month_columns(months: Sequence[str]) -> list[Column]:
 
 
 def by_category(billing: DataFrame) -> DataFrame:
+    """Cost per category and month, with each category's rank by total cost.
+    Totals come from the monthly sums, so the billing rows are read once."""
     per_month = billing.groupBy("meter_category", _month().alias("month")).agg(
         F.sum("amount_usd").alias("cost_usd"))
-    totals = billing.groupBy("meter_category").agg(F.sum("amount_usd").alias("_total"))
+    totals = per_month.groupBy("meter_category").agg(F.sum("cost_usd").alias("_total"))
     ranked = with_position(totals, [F.col("_total").desc_nulls_last(), F.col("meter_category").asc_nulls_last()],
-                           "category_position", bounded=True)
-    return (per_month.join(ranked.select("meter_category", "category_position"),
-                           per_month["meter_category"].eqNullSafe(ranked["meter_category"]))
-            .select(per_month["meter_category"], "month", "cost_usd",
+                           "category_position", bounded=True) \
+        .select(F.col("meter_category").alias("_category"), "category_position")
+    return (per_month.join(ranked, F.col("meter_category").eqNullSafe(F.col("_category")))
+            .select("meter_category", "month", "cost_usd",
                     F.col("category_position").cast("int").alias("category_position")))
 
 
