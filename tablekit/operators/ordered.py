@@ -217,10 +217,14 @@ def exact_quantiles_by(df: DataFrame, group: str, value: str, probs: Sequence[fl
     wanted = bounds.select("_tk_g", F.explode(F.array(*targets)).alias("t")).select("_tk_g", "t.*")
     positions = (wanted.select("_tk_g", "q", F.col("lo").alias("_tk_i"), F.lit(True).alias("is_lo"))
                  .unionByName(wanted.select("_tk_g", "q", F.col("hi").alias("_tk_i"), F.lit(False).alias("is_lo"))))
-    picked = numbered.join(F.broadcast(positions), ["_tk_g", "_tk_i"])
+    # Row numbers are unique, so the position alone picks the row; the group
+    # travels along and may be NULL.
+    picked = numbered.drop("_tk_g").join(F.broadcast(positions), "_tk_i")
+    fracs = wanted.select(F.col("_tk_g").alias("_tk_g2"), F.col("q").alias("_tk_q2"), "frac")
     per_q = (picked.groupBy("_tk_g", "q").agg(F.max(F.when(F.col("is_lo"), F.col("_tk_v"))).alias("lo_v"),
                                               F.max(F.when(~F.col("is_lo"), F.col("_tk_v"))).alias("hi_v"))
-             .join(wanted.select("_tk_g", "q", "frac"), ["_tk_g", "q"]))
+             .join(F.broadcast(fracs), F.col("_tk_g").eqNullSafe(F.col("_tk_g2")) & (F.col("q") == F.col("_tk_q2")))
+             .drop("_tk_g2", "_tk_q2"))
     v = F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac") if method == "linear" else F.col("lo_v")
     out = per_q.groupBy("_tk_g").agg(*[F.max(F.when(F.col("q") == q, v)).alias(f"q{q}")
                                        for q in range(len(probs))])

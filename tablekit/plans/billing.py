@@ -108,6 +108,19 @@ def day_by_month(billing: DataFrame, months: Sequence[str] = MONTHS) -> DataFram
     return billing.groupBy(F.dayofmonth("usage_date").alias("day_of_month")).agg(*_month_columns(months))
 
 
+def day_over_day(billing: DataFrame) -> DataFrame:
+    """Cost per usage day with the change from the previous day that has usage.
+    The per-day table is bounded by the calendar, so one ordered window over it
+    is cheap."""
+    from pyspark.sql import Window
+    days = daily(billing)
+    w = Window.orderBy("usage_date")
+    prev = F.lag("cost_usd").over(w)
+    return days.select("usage_date", "cost_usd", prev.alias("previous_cost_usd"),
+                       (F.col("cost_usd") - prev).alias("change_usd"),
+                       F.when(prev != 0, (F.col("cost_usd") - prev) / prev).alias("change_ratio"))
+
+
 def missing_rates(usage: DataFrame, rates: DataFrame) -> DataFrame:
     """Usage whose currency has no rate for its month, per currency and month."""
     rate_keys = rates.select(F.col("CurrencyCode").alias("api_currency"),
@@ -168,6 +181,10 @@ def billing_day_by_month(spark: SparkSession, root: str, selections=None) -> Dat
     return day_by_month(_billing(spark, root, selections))
 
 
+def billing_day_over_day(spark: SparkSession, root: str, selections=None) -> DataFrame:
+    return day_over_day(_billing(spark, root, selections))
+
+
 def billing_missing_rates(spark: SparkSession, root: str) -> DataFrame:
     return missing_rates(read_input(spark, root, "cloud_usage"), read_input(spark, root, "fx_rates"))
 

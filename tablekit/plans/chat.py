@@ -113,6 +113,21 @@ def conversations(messages: DataFrame, orders: DataFrame, adjacent: bool = False
                     F.col("last.stage").alias("last_message_order_stage")))
 
 
+def response_by_city(messages: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per city (NULL when the order has none): answered orders and the mean and
+    exact median of the whole-second response delay. The median ranks delays
+    over balanced ranges, so one large city is not gathered in one task."""
+    from tablekit.operators.ordered import exact_quantiles_by
+    cities = orders.select("order_id", "city_code").distinct()
+    delays = response_times(messages).join(cities, "order_id", "left").select("city_code", "response_seconds")
+    stats = delays.groupBy("city_code").agg(F.count(F.lit(1)).alias("answered_orders"),
+                                            F.avg("response_seconds").alias("mean_response_seconds"))
+    median = exact_quantiles_by(delays.select("city_code", F.col("response_seconds").cast("double").alias("v")),
+                                "city_code", "v", [0.5]).select(F.col("city_code").alias("_city"), "q0")
+    return stats.join(median, F.col("city_code").eqNullSafe(F.col("_city")), "left").select(
+        "city_code", "answered_orders", "mean_response_seconds", F.col("q0").alias("median_response_seconds"))
+
+
 def stored_extreme(messages: DataFrame, last: bool = False) -> DataFrame:
     """Per order, the whole row with the smallest (or largest) stored index."""
     pick = F.max_by if last else F.min_by
@@ -182,6 +197,10 @@ def chat_conversations_adjacent(spark: SparkSession, root: str) -> DataFrame:
     return conversations(_messages(spark, root), _orders(spark, root), adjacent=True)
 
 
+def chat_response_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return response_by_city(_messages(spark, root), _orders(spark, root))
+
+
 def row_numbering(spark: SparkSession, root: str) -> DataFrame:
     """Dense 0-based row index of all messages in time order (then index)."""
     numbered = with_row_no(_messages(spark, root).select("index", "order_id", "message_sent_time"),

@@ -93,3 +93,11 @@ def test_group_sequences(spark):
     assert sorted(tuple(r) for r in top) == [(0, 594), (0, 597), (1, 595), (1, 598), (2, 596), (2, 599)]
     assert sorted(tuple(r) for r in nth_in_group(df, ["k"], ["t"], ["t"], 2).collect()) == [(0, 3), (1, 4), (2, 5)]
     assert sorted(tuple(r) for r in nth_in_group(df, ["k"], ["t"], ["t"], -1).collect()) == [(0, 597), (1, 598), (2, 599)]
+
+
+def test_grouped_quantiles_keep_a_null_group(spark):
+    from tablekit.operators.ordered import exact_quantiles_by
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 10.0), (None, 20.0), (None, 40.0), ("b", None)],
+                               "g string, v double")
+    got = {r.g: (r.q0, r.q1) for r in exact_quantiles_by(df, "g", "v", [0.5, 0.25]).collect()}
+    assert got == {"a": (2.0, 1.5), None: (20.0, 15.0)}
