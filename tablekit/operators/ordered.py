@@ -51,13 +51,28 @@ def ensure_checkpoint_dir(spark) -> str:
     return value
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+RANGES_DATABASE = "tablekit_ranges"
+
+
+def _materialise(df: DataFrame, bucket_col: str | None = None, buckets: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared checkpoint folder
-    and read it back, cutting the lineage."""
+    and read it back, cutting the lineage.
+
+    With ``bucket_col`` the files are registered as a table bucketed by that
+    column, so later work grouped by it (a window per range) reads the data
+    already clustered and needs no shuffle. Each writing task holds a single
+    range, so bucketing adds no shuffle to the write either.
+    """
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tablekit-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    token = uuid.uuid4().hex
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tablekit-{token}"
+    if bucket_col is None:
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{RANGES_DATABASE}`")
+    name = f"`{RANGES_DATABASE}`.`ranges_{token}`"
+    df.write.format("parquet").option("path", path).bucketBy(buckets, bucket_col).saveAsTable(name)
+    return spark.table(name)
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -89,7 +104,7 @@ def with_row_no(df: DataFrame, order: Sequence[SortKey], name: str = "row_no",
               .drop(_MID, _TIE))
     # Fix the numbering by writing it out: a re-run task must not renumber rows,
     # and later passes read only the columns they need.
-    fixed = _materialise(ranged)
+    fixed = _materialise(ranged, _PART if keep_range else None, n)
     sizes = fixed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_tk_n"))
     offsets = sizes.select(
         _PART,

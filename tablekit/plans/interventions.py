@@ -32,12 +32,14 @@ SCORES = ("business_growth", "improved_access_to_digital_finance", "productivity
 START_MARKER, END_MARKER = "Interventions", "Outcomes"
 
 
-def intervention_rows(excerpts: DataFrame) -> DataFrame:
-    """One row per listed intervention, leading spaces removed (trailing kept);
-    fails if an intervention still starts with a space."""
+def intervention_rows(excerpts: DataFrame, check: bool = True) -> DataFrame:
+    """One row per listed intervention, leading spaces removed (trailing kept).
+    With ``check`` the job first verifies (one pass) that no intervention still
+    starts with a space."""
     rows = split_explode(excerpts, "all_interventions", ",", "intervention")
-    require(rows.select("intervention"),
-            {"no leading space": ~F.coalesce(starts_with_space(F.col("intervention")), F.lit(False))})
+    if check:
+        require(rows.select("intervention"),
+                {"no leading space": ~F.coalesce(starts_with_space(F.col("intervention")), F.lit(False))})
     return rows
 
 
@@ -61,18 +63,19 @@ def _with_projects(rows: DataFrame, projects: DataFrame) -> DataFrame:
 def frequency(rows: DataFrame, paths: DataFrame, projects: DataFrame,
               end_years: tuple[int, int] = (1977, 2024), start_years: tuple[int, int] = (1899, 2023),
               countries: Sequence[str] | None = None) -> DataFrame:
-    """Per taxonomy path: occurrences under the filters, and distinct projects
-    per intervention at a fixed grain (ignoring the filters)."""
-    matched = _in_taxonomy(rows, paths)
-    fixed = matched.groupBy("intervention").agg(F.count_distinct("project_name").alias("projects"))
-    dated = _with_projects(matched, projects)
+    """Per taxonomy path with at least one occurrence under the filters: the
+    occurrences, and distinct projects per intervention at a fixed grain
+    (ignoring the filters). Both come from one aggregation of the rows."""
+    dated = _with_projects(_in_taxonomy(rows, paths), projects)
     cond = (F.year("end_date").between(*end_years)
             & (F.col("start_date").isNull() | F.year("start_date").between(*start_years)))
     if countries is not None:
         cond = cond & F.col("country").isin(*countries)
-    occurrences = dated.where(cond).groupBy("intervention").agg(F.count(F.lit(1)).alias("occurrences"))
-    return (paths.join(occurrences, paths[LEVELS[2]] == occurrences["intervention"])
-            .join(fixed, "intervention")
+    per_intervention = dated.groupBy("intervention").agg(
+        F.count_if(F.coalesce(cond, F.lit(False))).alias("occurrences"),
+        F.count_distinct("project_name").alias("projects"))
+    return (paths.join(per_intervention.where(F.col("occurrences") > 0),
+                       paths[LEVELS[2]] == per_intervention["intervention"])
             .select(*LEVELS, "occurrences", "projects"))
 
 
