@@ -57,6 +57,7 @@ def test_backlog_hand_case(spark, ticket_log):
 
 
 def test_unparseable_created_at_fails_before_writing(spark):
+    # A deliberately malformed time, made up for the test.
     raw = spark.createDataFrame([(1, "new", None, 1.0, "15/04/2024")], TICKET_SCHEMA)
     with pytest.raises(Exception):
         tickets.require_parseable(raw)
@@ -68,6 +69,7 @@ def _messages(spark, rows):
 
 
 def test_reply_delay_variants(spark):
+    # Chat messages made up for the test: ids, stages and times are invented.
     t = lambda s: dt.datetime(2024, 2, 1, 10, 0, 0) + dt.timedelta(seconds=s)
     msgs = _messages(spark, [(0, 1, 7, 9, 7, "A", t(0)), (1, 1, 7, 9, 7, "A", t(20)), (2, 1, 7, 9, 9, "B", t(60)),
                              (3, 2, 7, 9, 9, "A", t(0))])
@@ -88,6 +90,7 @@ def test_chained_and_literal_rules(spark):
 
 
 def test_migration_rules_merge_and_totals(spark):
+    # Records and rules made up for the test.
     records = spark.createDataFrame(
         [(1, "channel1", "en", "Area=account", "01:23:14", 57), (1, "channel1", "en_us", "Area=account", "00:13:04", 12),
          (1, "channel2", "es", "Area=finance;Premium=premium-user", "30:00:00", 30)],
@@ -113,6 +116,7 @@ def test_exact_trim_threshold(spark):
 
 
 def test_price_text(spark):
+    # Deliberately malformed price texts, made up for the test.
     df = spark.createDataFrame([("12.5",), (".73",), ("",), ("NaN",), ("n/a",), ("12,50",)], "p string")
     assert [r.v for r in df.select(parse_decimal_text("p").alias("v")).collect()] == [12.5, 0.73, None, None, None, None]
 
@@ -124,6 +128,7 @@ def test_leap_day_ages(spark):
 
 
 def test_birth_dates_kept(spark):
+    # Purchases with deliberately bad birth dates, made up for the test.
     raw = spark.createDataFrame(
         [(1, "2022-01-05", "b", "s", "F", dob, "X", 1, 1.0) for dob in ("bad", "1778-03-01", "2008-01-01", "2008-01-02")],
         "customer_id bigint, transaction_date string, brand_name string, sector string, gender string, "
@@ -174,6 +179,7 @@ def test_missing_rate_gives_null(spark):
 
 
 def test_first_load_cutoff(spark):
+    # A feed post made up for the test.
     now = dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc)
     feed = spark.createDataFrame([(7, now - dt.timedelta(days=40), "BTC up")],
                                  "id bigint, date timestamp, message string")
@@ -182,6 +188,7 @@ def test_first_load_cutoff(spark):
 
 
 def test_sync_appends_only_new_ids(spark, scratch_dir):
+    # Feed posts made up for the test.
     now = dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc)
     feed = spark.createDataFrame([(1, now, "btc a"), (2, now, "eth"), (3, now, "wBTC"), (3, now, "wBTC!")],
                                  "id bigint, date timestamp, message string")
