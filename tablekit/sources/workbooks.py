@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import io
 import re
-import zipfile
+import sys
 import xml.etree.ElementTree as ET
+import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# Ship this module's code with the tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 _REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
