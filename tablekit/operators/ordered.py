@@ -75,10 +75,25 @@ def _materialise(df: DataFrame, bucket_col: str | None = None, buckets: int | No
     return spark.table(name)
 
 
+RANGE_BYTES_KEY = "tablekit.range.bytes"
+DEFAULT_RANGE_BYTES = 256 * 1024 * 1024
+MAX_RANGES = 100_000
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Number of ranges: enough that each holds about ``tablekit.range.bytes``
+    (256 MB by default) by the optimizer's size estimate of ``df``, and never
+    fewer than the shuffle partitions."""
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = int(spark.conf.get(RANGE_BYTES_KEY, str(DEFAULT_RANGE_BYTES)))
+    try:
+        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        estimate = 0
+    return max(floor, min(MAX_RANGES, -(-estimate // target)))
 
 
 def with_row_no(df: DataFrame, order: Sequence[SortKey], name: str = "row_no",
