@@ -93,6 +93,10 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
         estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         estimate = 0
+    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)))
+    if estimate >= min(unknown, 2 ** 60):
+        # No real statistics (in-memory or RDD-based input): keep the floor.
+        estimate = 0
     return max(floor, min(MAX_RANGES, -(-estimate // target)))
 
 
