@@ -184,6 +184,7 @@ def strip_leading(c: ColumnOrName) -> Column:
 
 
 def starts_with_space(c: ColumnOrName) -> Column:
+    """Whether the text begins with a space."""
     return _col(c).startswith(" ")
 
 

@@ -58,6 +58,7 @@ def check_column_set(df: DataFrame, names: Sequence[str]) -> None:
 
 
 def row_count(df: DataFrame) -> DataFrame:
+    """Number of rows as a one-row frame."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -76,6 +77,7 @@ def reconcile_counts(parts: Mapping[str, DataFrame], whole: DataFrame) -> DataFr
 
 
 def require_reconciled(parts: Mapping[str, DataFrame], whole: DataFrame) -> None:
+    """Raise ``CheckFailed`` unless the output has exactly the inputs' total rows."""
     rows = {r.part: r.rows for r in reconcile_counts(parts, whole).collect()}
     out = rows.pop("<output>")
     if out != sum(rows.values()):

@@ -25,6 +25,7 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
+    """SQL ``UNION``: bag union by position, then distinct rows."""
     return union_all(frames).distinct()
 
 

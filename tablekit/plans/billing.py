@@ -84,14 +84,17 @@ def by_category(billing: DataFrame) -> DataFrame:
 
 
 def daily(billing: DataFrame) -> DataFrame:
+    """Dollar cost per usage day."""
     return billing.groupBy("usage_date").agg(F.sum("amount_usd").alias("cost_usd"))
 
 
 def customer_months(billing: DataFrame, months: Sequence[str] = MONTHS) -> DataFrame:
+    """Dollar cost per customer and country, one column per month."""
     return billing.groupBy("customer_name", "api_country").agg(*_month_columns(months))
 
 
 def product_detail(billing: DataFrame) -> DataFrame:
+    """Dollar cost per category, subcategory, meter and month (NULL is a value)."""
     return (billing.groupBy("meter_category", "meter_sub_category", "meter_name", _month().alias("month"))
             .agg(F.sum("amount_usd").alias("cost_usd")))
 
@@ -105,6 +108,7 @@ def drill_rollup(billing: DataFrame) -> DataFrame:
 
 
 def day_by_month(billing: DataFrame, months: Sequence[str] = MONTHS) -> DataFrame:
+    """Dollar cost per day of month, one column per month."""
     return billing.groupBy(F.dayofmonth("usage_date").alias("day_of_month")).agg(*_month_columns(months))
 
 
@@ -158,36 +162,45 @@ def billing_usd(spark: SparkSession, root: str, publish: bool = True) -> DataFra
 
 
 def billing_by_category(spark: SparkSession, root: str, selections=None) -> DataFrame:
+    """Dollar cost per meter category and month, with each category's rank by total."""
     return by_category(_billing(spark, root, selections))
 
 
 def billing_daily(spark: SparkSession, root: str, selections=None) -> DataFrame:
+    """Dollar cost per usage day."""
     return daily(_billing(spark, root, selections))
 
 
 def billing_customer_months(spark: SparkSession, root: str, selections=None) -> DataFrame:
+    """Dollar cost per customer and country, months side by side."""
     return customer_months(_billing(spark, root, selections))
 
 
 def billing_product_detail(spark: SparkSession, root: str, selections=None) -> DataFrame:
+    """Dollar cost per category, subcategory and meter, by month."""
     return product_detail(_billing(spark, root, selections))
 
 
 def billing_drill_rollup(spark: SparkSession, root: str, selections=None) -> DataFrame:
+    """Dollar cost at every level of the meter hierarchy, with the total."""
     return drill_rollup(_billing(spark, root, selections))
 
 
 def billing_day_by_month(spark: SparkSession, root: str, selections=None) -> DataFrame:
+    """Dollar cost per day of month, months side by side."""
     return day_by_month(_billing(spark, root, selections))
 
 
 def billing_day_over_day(spark: SparkSession, root: str, selections=None) -> DataFrame:
+    """Dollar cost per usage day with the change from the previous day."""
     return day_over_day(_billing(spark, root, selections))
 
 
 def billing_missing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Usage lines that cannot be converted: no rate for their currency and month."""
     return missing_rates(read_input(spark, root, "cloud_usage"), read_input(spark, root, "fx_rates"))
 
 
 def billing_platform_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Countries repeated in the platform table, with the usage lines they multiply."""
     return platform_key_check(read_input(spark, root, "cloud_platforms"), read_input(spark, root, "cloud_usage"))

@@ -176,14 +176,17 @@ def chat_message_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chat_first_message(spark: SparkSession, root: str) -> DataFrame:
+    """The stored row with the smallest index in each order."""
     return stored_extreme(_messages(spark, root))
 
 
 def chat_last_message(spark: SparkSession, root: str) -> DataFrame:
+    """The stored row with the largest index in each order (stored position, not time)."""
     return stored_extreme(_messages(spark, root), last=True)
 
 
 def chat_response_time(spark: SparkSession, root: str) -> DataFrame:
+    """Whole seconds from each order's first message to the first reply by another sender."""
     return response_times(_messages(spark, root))
 
 
@@ -194,10 +197,12 @@ def chat_conversations(spark: SparkSession, root: str, publish: bool = True) ->
 
 
 def chat_conversations_adjacent(spark: SparkSession, root: str) -> DataFrame:
+    """Conversation summary with the delay to the second message and staged-only counts."""
     return conversations(_messages(spark, root), _orders(spark, root), adjacent=True)
 
 
 def chat_response_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Answered orders and mean and median response seconds per city."""
     return response_by_city(_messages(spark, root), _orders(spark, root))
 
 

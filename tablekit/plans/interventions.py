@@ -81,6 +81,7 @@ def frequency(rows: DataFrame, paths: DataFrame, projects: DataFrame,
 
 def by_country(rows: DataFrame, paths: DataFrame, projects: DataFrame,
                start_years: tuple[int, int] = (1899, 2023)) -> DataFrame:
+    """Occurrences of taxonomy interventions per known project country, with the start-year filter."""
     dated = _with_projects(_in_taxonomy(rows, paths), projects)
     kept = dated.where(F.col("country").isNotNull()
                        & (F.col("start_date").isNull() | F.year("start_date").between(*start_years)))

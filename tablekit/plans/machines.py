@@ -40,6 +40,7 @@ def detailed(readings: DataFrame, info: DataFrame) -> DataFrame:
 
 
 def daily_treatments(readings: DataFrame) -> DataFrame:
+    """Mean treatments per reading for each calendar day."""
     return (readings.groupBy(F.to_date("date").alias("day"))
             .agg(F.avg("num_treatments").alias("avg_treatments")))
 
@@ -71,11 +72,13 @@ def alarm_maintenance(readings: DataFrame, maintenance: DataFrame,
 
 
 def sensor_series(readings: DataFrame, machine: str = DEFAULT_MACHINE) -> DataFrame:
+    """One machine's mean sensor value per timestamp (NaN as missing)."""
     return (clean_readings(readings).where(F.col("machine_id") == F.lit(machine))
             .groupBy("date").agg(F.avg("sensor_data").alias("sensor_value")))
 
 
 def warnings_by_model(detail: DataFrame) -> DataFrame:
+    """Total warnings per machine and model, largest first; groups with a NULL key are left out."""
     totals = (detail.where(F.col("machine_id").isNotNull() & F.col("model").isNotNull())
               .groupBy("machine_id", "model")
               .agg(F.coalesce(F.sum("num_warnings"), F.lit(0)).cast("long").alias("total_warnings")))
@@ -86,6 +89,7 @@ def warnings_by_model(detail: DataFrame) -> DataFrame:
 
 
 def treatments(readings: DataFrame) -> DataFrame:
+    """Total treatments per machine, 0 when all are missing."""
     return (readings.groupBy("machine_id")
             .agg(F.coalesce(F.sum("num_treatments"), F.lit(0)).cast("long").alias("total_treatments")))
 
@@ -101,30 +105,37 @@ def _detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def machine_readings_detailed(spark: SparkSession, root: str) -> DataFrame:
+    """All readings with machine details attached (NaN as NULL)."""
     return _detail(spark, root)
 
 
 def machine_daily_treatments(spark: SparkSession, root: str) -> DataFrame:
+    """Mean treatments per reading for each day present."""
     return daily_treatments(_readings(spark, root))
 
 
 def machine_top_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Five machines with the most operating hours, with manufacturer and location."""
     return top_hours(_detail(spark, root))
 
 
 def machine_alarm_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    """March maintenance records of the machine with most alarm readings in March."""
     return alarm_maintenance(_readings(spark, root), read_input(spark, root, "maintenance_log"))
 
 
 def machine_sensor_series(spark: SparkSession, root: str, machine: str = DEFAULT_MACHINE) -> DataFrame:
+    """One machine's sensor value over time, equal timestamps averaged."""
     return sensor_series(_readings(spark, root), machine)
 
 
 def machine_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Total warnings per machine and model, largest first."""
     return warnings_by_model(_detail(spark, root))
 
 
 def machine_treatments(spark: SparkSession, root: str) -> DataFrame:
+    """Total treatments per machine."""
     return treatments(_readings(spark, root))
 
 

@@ -36,6 +36,7 @@ def message_archive_sync(spark: SparkSession, root: str, archive_path: str | Non
 
 
 def message_feed_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Feed problems: repeated ids, edited repeats, missing text, date out of id order."""
     return feed_checks(read_input(spark, root, "feed_messages"))
 
 

@@ -21,16 +21,19 @@ def clean_players(players: DataFrame, patterns: Sequence[str] = DROPPED_PATTERNS
 
 
 def require_no_duplicates(players: DataFrame) -> None:
+    """Raise ``CheckFailed`` if any player row still repeats."""
     dupes = duplicate_count(players).first().duplicates
     if dupes:
         raise CheckFailed(f"{dupes} duplicate player rows remain")
 
 
 def elite(players: DataFrame, above: int = 85) -> DataFrame:
+    """Players rated strictly above ``above``."""
     return players.where(F.col("overall") > F.lit(above))
 
 
 def positions(players: DataFrame) -> DataFrame:
+    """Players per best position, most first, with a position rank."""
     return value_counts(players, "best_position", out="players")
 
 

@@ -40,6 +40,7 @@ def category_ranking(means: DataFrame) -> DataFrame:
 
 
 def sugar_points(products: DataFrame) -> DataFrame:
+    """Scatter data: per (sugar, win percentage), summed price percentile and product count."""
     return (products.groupBy("sugarpercent", "winpercent")
             .agg(F.sum("pricepercent").alias("total_price_percent"),
                  F.count(F.lit(1)).alias("products")))

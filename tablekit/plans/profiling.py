@@ -33,6 +33,7 @@ def value_counts(df: DataFrame, col: str, out: str = "events", bounded: bool = T
 
 
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and repeated rows of each subject table."""
     return duplicate_counts(spark, root)
 
 

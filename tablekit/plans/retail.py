@@ -33,11 +33,13 @@ def filter_sales(sales: DataFrame, genders: Sequence[str] | None = None,
 
 
 def daily(sales: DataFrame, **filters) -> DataFrame:
+    """Quantity and amount per sale date under the dashboard filters."""
     return (filter_sales(sales, **filters).groupBy("sale_date")
             .agg(F.sum("quantity").cast("double").alias("quantity"),
                  F.sum("amount").cast("double").alias("amount")))
 
 
 def averages(sales: DataFrame, **filters) -> DataFrame:
+    """Mean amount and mean quantity under the dashboard filters."""
     return (filter_sales(sales, **filters)
             .agg(F.avg("amount").alias("avg_amount"), F.avg("quantity").alias("avg_quantity")))

@@ -71,6 +71,7 @@ def price_summary(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def brand_popularity(cleaned: DataFrame) -> DataFrame:
+    """Cleaned events per brand, most first, with a position rank."""
     counts = cleaned.groupBy("brand").agg(F.count(F.lit(1)).alias("events"))
     ranked = with_position(counts, [F.col("events").desc(), F.col("brand").asc()])
     return ranked.select(F.col("position").cast("int").alias("position"), "brand", "events")
@@ -108,9 +109,11 @@ def shop_clean_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shop_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Price distribution before and after the 95th-percentile trim."""
     events = _events(spark, root)
     return price_summary(events, trim(events))
 
 
 def shop_brand_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned events per brand, most first."""
     return brand_popularity(trim(_events(spark, root)))

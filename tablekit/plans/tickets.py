@@ -287,10 +287,12 @@ def ticket_counts(spark: SparkSession, root: str) -> DataFrame:
 def ticket_complete_lifecycle(spark: SparkSession, root: str,
                               opened_at: str = DEFAULT_OPENED_AT,
                               solved_at: str = DEFAULT_SOLVED_AT) -> DataFrame:
+    """The typed log with opening and closing rows added where missing."""
     return complete_lifecycle(type_log(_raw(spark, root)), opened_at, solved_at)
 
 
 def ticket_state_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes spent in the previous state, and who set it, for every log row."""
     return state_durations(type_log(_raw(spark, root)))
 
 
@@ -331,6 +333,7 @@ def ticket_backlog_hourly(spark: SparkSession, root: str, opened_at: str = DEFAU
 
 
 def ticket_log_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets that break the preconditions of the service-time metrics."""
     return log_checks(type_log(_raw(spark, root)))
 
 

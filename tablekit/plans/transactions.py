@@ -70,10 +70,12 @@ def _mean(c: str) -> Column:
 # --- reports ----------------------------------------------------------------------------
 
 def avg_value(txn: DataFrame) -> DataFrame:
+    """Mean amount per transaction, rounded half up to two places."""
     return txn.agg(round_half_up(_mean("amount_spent")).alias("avg_amount"))
 
 
 def sector_revenue(txn: DataFrame) -> DataFrame:
+    """Revenue per sector, rounded half up to two places."""
     return txn.groupBy("sector").agg(round_half_up(F.sum(money("amount_spent"))).alias("revenue"))
 
 
@@ -128,6 +130,7 @@ def _in_range(txn: DataFrame, lo: str, hi: str) -> DataFrame:
 
 
 def sector_avg(typed: DataFrame, lo: str = "2022-01-02", hi: str = "2022-12-31") -> DataFrame:
+    """Mean amount per sector in a date range, highest first, on typed but unfiltered rows."""
     per_sector = _in_range(typed, lo, hi).groupBy("sector").agg(
         F.avg(money("amount_spent")).cast("double").alias("avg_amount"))
     order = [F.col("avg_amount").desc_nulls_last(), F.col("sector").asc_nulls_last()]
@@ -136,6 +139,7 @@ def sector_avg(typed: DataFrame, lo: str = "2022-01-02", hi: str = "2022-12-31")
 
 
 def country_sales(typed: DataFrame, lo: str = "2022-01-02", hi: str = "2022-12-31") -> DataFrame:
+    """Sales per known country in a date range, highest first, on typed but unfiltered rows."""
     per_country = (_in_range(typed, lo, hi).where(F.col("country").isNotNull())
                    .groupBy("country").agg(F.sum(money("amount_spent")).cast("double").alias("total_sales")))
     order = [F.col("total_sales").desc_nulls_last(), F.col("country").asc()]
@@ -169,42 +173,52 @@ def txn_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def txn_avg_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean amount spent per transaction."""
     return avg_value(_clean(spark, root))
 
 
 def txn_sector_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Total revenue per sector."""
     return sector_revenue(_clean(spark, root))
 
 
 def txn_avg_per_visit(spark: SparkSession, root: str) -> DataFrame:
+    """Mean spend per visit (one customer on one date)."""
     return avg_per_visit(_clean(spark, root))
 
 
 def txn_top_sectors_per_visit(spark: SparkSession, root: str) -> DataFrame:
+    """Five sectors with the highest mean spend per visit within the sector."""
     return top_sectors_per_visit(_clean(spark, root))
 
 
 def txn_top_country(spark: SparkSession, root: str) -> DataFrame:
+    """Country with the highest total sales; a missing country competes as a value."""
     return top_country(_clean(spark, root))
 
 
 def txn_top_ages(spark: SparkSession, root: str) -> DataFrame:
+    """Five ages at purchase with the highest mean amount spent."""
     return top_ages(_clean(spark, root))
 
 
 def txn_top_brand_per_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Highest-revenue brand in each sector."""
     return top_brand_per_sector(_clean(spark, root))
 
 
 def txn_sector_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Mean amount per sector in 2022 from 2 January, on uncleaned rows."""
     return sector_avg(type_purchases(_raw(spark, root)))
 
 
 def txn_country_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales per known country in 2022 from 2 January, on uncleaned rows."""
     return country_sales(type_purchases(_raw(spark, root)))
 
 
 def txn_spend_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Total amount per customer age at purchase, for births from 1942-11-24 to 2022-10-30."""
     return spend_by_age(_clean(spark, root))
 
 
