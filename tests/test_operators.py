@@ -101,3 +101,14 @@ def test_grouped_quantiles_keep_a_null_group(spark):
                                "g string, v double")
     got = {r.g: (r.q0, r.q1) for r in exact_quantiles_by(df, "g", "v", [0.5, 0.25]).collect()}
     assert got == {"a": (2.0, 1.5), None: (20.0, 15.0)}
+
+
+def test_ranges_stay_balanced_when_one_key_holds_a_third_of_rows(spark):
+    from tablekit.operators.ordered import with_row_no
+    n = 30_000
+    df = spark.range(0, n).select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("ticket"),
+                                  (F.col("id") * 7919 % 1000).alias("t"))
+    numbered = with_row_no(df, ["ticket", "t"], partitions=12, keep_range=True)
+    sizes = [r["count"] for r in numbered.groupBy("_tk_part").count().collect()]
+    assert sum(sizes) == n and len(sizes) >= 10
+    assert max(sizes) <= 2 * n / len(sizes)
