@@ -91,3 +91,28 @@ def test_backlog_equals_brute_force(spark, rows):
                 latest[r.ticket_id] = r.status
         states = list(latest.values())
         assert got[snap] == (states.count("open"), states.count("new"))
+
+
+record_rows = st.lists(st.tuples(st.integers(min_value=1, max_value=3), st.sampled_from(["channel1", "channel2", None]),
+                                 st.sampled_from(["en", "en_us", "es"]), st.sampled_from(["Area=account", "x=y"]),
+                                 st.integers(min_value=0, max_value=200000), st.integers(min_value=0, max_value=99)),
+                       min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(record_rows)
+def test_merging_records_keeps_the_points_total(spark, rows):
+    from tablekit.plans import migration
+    # Records and rules made up for the test.
+    records = spark.createDataFrame(
+        [(i, c, lang, cf, f"{s // 3600:02d}:{s % 3600 // 60:02d}:{s % 60:02d}", p) for i, c, lang, cf, s, p in rows],
+        "id bigint, Channel string, Language string, CustomFields string, Duration string, PointsGained bigint")
+    rules = spark.createDataFrame([(1, "Language", "en", "en-US"), (2, "Language", "en_us", "en-US")],
+                                  "rule_no int, field string, source string, target string")
+    grouped = migration.group_records(migration.map_records(records, rules)).collect()
+    kept = [r for r in rows if r[1] is not None]
+    assert sum(r.PointsGained for r in grouped) == sum(r[5] for r in kept)
+    for r in grouped:
+        assert r.TotalPointsGained == sum(k[5] for k in kept if k[0] == r.id)
+    total_seconds = sum(int(h) * 3600 + int(m) * 60 + int(s) for h, m, s in (r.Duration.split(":") for r in grouped))
+    assert total_seconds == sum(k[4] for k in kept)
