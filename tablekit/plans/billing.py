@@ -22,6 +22,7 @@ from tablekit.operators.ordered import with_position
 from tablekit.sources.sinks import replace_table
 from tablekit.sources.tables import read_input
 
+# Months shown side by side, and the dashboard's shared slicers.
 MONTHS = ("2023-10", "2023-11", "2023-12")
 SLICERS = ("api_country", "customer_name", "meter_category", "meter_name", "meter_sub_category",
            "plataforma", "publisher_name")

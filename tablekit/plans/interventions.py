@@ -26,6 +26,7 @@ from tablekit.operators.quality import require
 from tablekit.operators.reshape import outline_paths, split_explode
 from tablekit.sources.sinks import publish_tables
 
+# Taxonomy level columns, outcome score columns and the outline marker rows.
 LEVELS = ("first_order_code", "second_order_code", "third_order_code")
 SCORES = ("business_growth", "improved_access_to_digital_finance", "productivity_increased",
           "improved_effectiveness_and_efficiency", "improved_governance_and_institutional_capacity")

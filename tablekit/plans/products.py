@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablekit.functions import capitalize
 from tablekit.operators.ordered import with_position
 
+# The nine product category flags, in their original column order.
 FLAGS = ("chocolate", "fruity", "caramel", "peanutyalmondy", "nougat", "crispedricewafer", "hard",
          "bar", "pluribus")
 

@@ -23,6 +23,7 @@ from tablekit.operators.quality import CheckFailed, check_rules, require_reconci
 from tablekit.sources.sinks import replace_table
 from tablekit.sources.tables import read_input
 
+# Columns of the cleaned events; the trim quantile and the sketch accuracy.
 CLEAN_COLUMNS = ("event_date", "event_type", "product_id", "category_id", "category_code", "brand",
                  "price", "user_id", "user_session")
 TRIM_QUANTILE = 0.95

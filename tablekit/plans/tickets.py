@@ -34,6 +34,8 @@ RAW_TABLE = "ticket_log"
 CREATED_AT_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
 # Order of statuses that share one timestamp inside a ticket.
 STATUS_ORDER = ("new", "open", "pending", "hold", "solved", "closed")
+# Recorded previous statuses that count as waiting; statuses that end a ticket;
+# statuses counted in the backlog; the default completion times.
 WAITING_STATES = ("new", "open", "hold")
 END_STATES = ("solved", "closed")
 BACKLOG_STATES = ("open", "new")
