@@ -23,6 +23,7 @@ from tablekit.functions import duration_text_seconds, format_seconds
 from tablekit.operators.quality import CheckFailed, check_schema, require
 from tablekit.sources.sinks import write_csv
 
+# Fields that rules may name; fields whose rules replace text inside values.
 FIELDS = ("Channel", "Language", "CustomFields")
 TEXT_RULE_FIELDS = ("CustomFields",)
 GROUP_KEYS = ("id", "Channel", "Language", "CustomFields")

@@ -11,6 +11,7 @@ from tablekit.operators.quality import CheckFailed, duplicate_count
 from tablekit.operators.reshape import drop_columns_matching
 from tablekit.plans.profiling import value_counts
 
+# Column-name fragments of dropped columns (image links, contracts, release clauses).
 DROPPED_PATTERNS = ("image", "contract", "release")
 
 

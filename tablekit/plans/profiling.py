@@ -11,6 +11,7 @@ from tablekit.operators.ordered import with_position
 from tablekit.operators.quality import duplicate_count as _duplicate_count
 from tablekit.sources.tables import read_input
 
+# Subject tables checked for repeated rows.
 DOMAIN_TABLES = ("shop_events", "machine_readings", "ticket_log", "chat_messages", "purchases",
                  "cloud_usage", "feed_messages")
 

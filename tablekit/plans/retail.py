@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Dashboard defaults: sale dates (NULL also kept) and adult ages.
 DATE_RANGE = ("2023-01-01", "2024-01-01")
 AGE_RANGE = (18, 64)
 

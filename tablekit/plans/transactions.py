@@ -24,6 +24,7 @@ from tablekit.sources.tables import read_input
 
 RAW_TABLE = "purchases"
 REQUIRED = ("customer_id", "transaction_date", "brand_name", "sector", "no_of_scans", "amount_spent")
+# Plausible birth dates; others are removed when cleaning.
 BIRTH_RANGE = ("1912-01-01", "2008-01-01")
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 
