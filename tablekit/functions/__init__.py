@@ -116,6 +116,14 @@ def age_by_anniversary(birth: ColumnOrName, at: ColumnOrName) -> Column:
     return (n - (anniversary > a).cast("int")).cast("int")
 
 
+def serial_to_timestamp(c: ColumnOrName) -> Column:
+    """A spreadsheet serial date (days since 1899-12-30, fraction = time of day,
+    as text or number) to a naive timestamp; 0 is 1899-12-30."""
+    serial = _col(c).cast("double")
+    micros = F.round(serial * F.lit(86_400_000_000.0)).cast("long")
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1899-12-30 00:00:00").cast("timestamp_ntz"))
+
+
 def days_before(now: ColumnOrName, days: int) -> Column:
     """Look-back cutoff ``now - days``."""
     return _col(now) - F.make_dt_interval(F.lit(days))
