@@ -52,16 +52,48 @@ def first_messages(messages: DataFrame) -> DataFrame:
         F.col("from_id").alias("from_id"), F.col("customer_id").alias("customer_id"))).alias("first"))
 
 
+def per_sender(messages: DataFrame) -> DataFrame:
+    """One row per (order, sender): the sender's first message ``(t, i)`` and the
+    customer of that message, the sender's last message with its stage, and the
+    courier / customer message counts and first times. Computed with partial
+    aggregation, so raw messages are never shuffled."""
+    key = _position_key()
+    by_courier = F.col("from_id") == F.col("courier_id")
+    by_customer = F.col("from_id") == F.col("customer_id")
+    return messages.groupBy("order_id", "from_id").agg(
+        F.min(key).alias("first"),
+        F.min_by(F.col("customer_id"), key).alias("first_customer_id"),
+        F.max(F.struct(key.alias("k"), F.col("order_stage").alias("stage"))).alias("last"),
+        F.count_if(by_courier).alias("courier_messages"),
+        F.count_if(by_customer).alias("customer_messages"),
+        F.min(F.when(by_courier, F.col("message_sent_time"))).alias("first_courier_time"),
+        F.min(F.when(by_customer, F.col("message_sent_time"))).alias("first_customer_time"))
+
+
+def _order_summary(senders: DataFrame) -> DataFrame:
+    """Per order from the per-sender rows. The senders' first messages, sorted,
+    give the order's first message and the first message by a different sender
+    (the second entry); an order has only a handful of distinct senders."""
+    firsts = F.array_sort(F.collect_list(F.struct(
+        F.col("first.t").alias("t"), F.col("first.i").alias("i"), F.col("from_id").alias("from_id"),
+        F.col("first_customer_id").alias("customer_id"))))
+    return senders.groupBy("order_id").agg(
+        firsts.alias("_firsts"),
+        F.max("last").alias("last"),
+        F.sum("courier_messages").cast("long").alias("courier_messages"),
+        F.sum("customer_messages").cast("long").alias("customer_messages"),
+        F.min("first_courier_time").alias("first_courier_time"),
+        F.min("first_customer_time").alias("first_customer_time")) \
+        .withColumn("first", F.get(F.col("_firsts"), 0)) \
+        .withColumn("response_time", F.get(F.col("_firsts"), 1)["t"]).drop("_firsts")
+
+
 def response_times(messages: DataFrame) -> DataFrame:
     """Orders answered by someone other than the first sender: first sender and
     time, the earliest message time from another sender, and the whole seconds
     between them (difference of whole epoch seconds)."""
-    joined = messages.join(first_messages(messages), "order_id")
-    answered = joined.groupBy("order_id").agg(
-        F.min("first").alias("first"),
-        F.min(F.when(F.col("from_id") != F.col("first.from_id"), F.col("message_sent_time")))
-        .alias("response_time"))
-    return (answered.where(F.col("response_time").isNotNull())
+    summary = _order_summary(per_sender(messages))
+    return (summary.where(F.col("response_time").isNotNull())
             .select("order_id", F.col("first.from_id").alias("first_sender_id"),
                     F.col("first.t").alias("first_time"), "response_time",
                     seconds_between(F.col("first.t"), F.col("response_time")).cast("long")
@@ -73,33 +105,17 @@ def conversations(messages: DataFrame, orders: DataFrame, adjacent: bool = False
     several cities).
 
     Default: the delay runs from the first message to the first message by a
-    different sender, in whole seconds, and counts include every message.
+    different sender, in whole seconds, and counts include every message; all
+    of it comes from per-sender partial aggregates.
     ``adjacent=True``: the delay runs to the second message whoever sent it, in
-    fractional seconds, and counts skip messages without an order stage.
+    fractional seconds, and counts skip messages without an order stage; the
+    order's first message is found by an aggregate and joined back.
     """
-    joined = messages.join(first_messages(messages), "order_id")
-    key = _position_key()
-    counted = F.col("order_stage").isNotNull() if adjacent else F.lit(True)
-    by_courier = F.col("from_id") == F.col("courier_id")
-    by_customer = F.col("from_id") == F.col("customer_id")
-    aggs = [
-        F.min("first").alias("first"),
-        F.min(F.when(by_courier, F.col("message_sent_time"))).alias("first_courier_time"),
-        F.min(F.when(by_customer, F.col("message_sent_time"))).alias("first_customer_time"),
-        F.count_if(by_courier & counted).alias("courier_messages"),
-        F.count_if(by_customer & counted).alias("customer_messages"),
-        F.max(F.struct(key.alias("k"), F.col("order_stage").alias("stage"))).alias("last"),
-    ]
-    if adjacent:
-        aggs.append(F.min(F.when(key > F.struct(F.col("first.t").alias("t"), F.col("first.i").alias("i")),
-                                 key)).alias("second"))
-    else:
-        aggs.append(F.min(F.when(F.col("from_id") != F.col("first.from_id"), F.col("message_sent_time")))
-                    .alias("response_time"))
-    per_order = joined.groupBy("order_id").agg(*aggs)
     if adjacent:
+        per_order = _adjacent_summary(messages)
         delay = seconds_between(F.col("first.t"), F.col("second.t"), whole=False)
     else:
+        per_order = _order_summary(per_sender(messages))
         delay = seconds_between(F.col("first.t"), F.col("response_time")).cast("long")
     cities = orders.select("order_id", "city_code").distinct()
     return (per_order.join(cities, "order_id", "left")
@@ -113,6 +129,23 @@ def conversations(messages: DataFrame, orders: DataFrame, adjacent: bool = False
                     F.col("last.stage").alias("last_message_order_stage")))
 
 
+def _adjacent_summary(messages: DataFrame) -> DataFrame:
+    joined = messages.join(first_messages(messages), "order_id")
+    key = _position_key()
+    counted = F.col("order_stage").isNotNull()
+    by_courier = F.col("from_id") == F.col("courier_id")
+    by_customer = F.col("from_id") == F.col("customer_id")
+    first_key = F.struct(F.col("first.t").alias("t"), F.col("first.i").alias("i"))
+    return joined.groupBy("order_id").agg(
+        F.min("first").alias("first"),
+        F.min(F.when(by_courier, F.col("message_sent_time"))).alias("first_courier_time"),
+        F.min(F.when(by_customer, F.col("message_sent_time"))).alias("first_customer_time"),
+        F.count_if(by_courier & counted).alias("courier_messages"),
+        F.count_if(by_customer & counted).alias("customer_messages"),
+        F.max(F.struct(key.alias("k"), F.col("order_stage").alias("stage"))).alias("last"),
+        F.min(F.when(key > first_key, key)).alias("second"))
+
+
 def response_by_city(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """Per city (NULL when the order has none): answered orders and the mean and
     exact median of the whole-second response delay. The median ranks delays
