@@ -45,10 +45,24 @@ def daily_treatments(readings: DataFrame) -> DataFrame:
             .agg(F.avg("num_treatments").alias("avg_treatments")))
 
 
-def top_hours(detail: DataFrame, k: int = 5) -> DataFrame:
+def _per_machine_then_details(readings: DataFrame, info: DataFrame, keys: list[str], measure) -> DataFrame:
+    """Sum ``measure`` per machine first (partial aggregation, so a busy machine
+    is combined on every task), then attach the detail rows. A machine listed
+    ``k`` times with the same ``keys`` contributes its sum ``k`` times, exactly
+    as summing after a row-level left join would; machines without details get
+    NULL keys."""
+    sums = clean_readings(readings).groupBy("machine_id").agg(measure.alias("_sum"))
+    details = info.groupBy("machine_id", *keys).agg(F.count(F.lit(1)).alias("_copies"))
+    return (sums.join(details, "machine_id", "left")
+            .select("machine_id", *keys, (F.col("_sum") * F.coalesce("_copies", F.lit(1))).alias("_total")))
+
+
+def top_hours(readings: DataFrame, info: DataFrame, k: int = 5) -> DataFrame:
     """Machines (with manufacturer and location) by total operating hours."""
-    totals = (detail.groupBy("machine_id", "manufacturer", "location")
-              .agg(F.sum(money("hours_of_operation")).cast("double").alias("total_hours")))
+    joined = _per_machine_then_details(readings, info, ["manufacturer", "location"],
+                                       F.sum(money("hours_of_operation")))
+    totals = (joined.groupBy("machine_id", "manufacturer", "location")
+              .agg(F.sum("_total").cast("double").alias("total_hours")))
     order = [F.col("total_hours").desc_nulls_last(), F.col("machine_id").asc_nulls_last(),
              F.col("manufacturer").asc_nulls_last(), F.col("location").asc_nulls_last()]
     top = totals.orderBy(*order).limit(k)
@@ -77,11 +91,14 @@ def sensor_series(readings: DataFrame, machine: str = DEFAULT_MACHINE) -> DataFr
             .groupBy("date").agg(F.avg("sensor_data").alias("sensor_value")))
 
 
-def warnings_by_model(detail: DataFrame) -> DataFrame:
-    """Total warnings per machine and model, largest first; groups with a NULL key are left out."""
-    totals = (detail.where(F.col("machine_id").isNotNull() & F.col("model").isNotNull())
+def warnings_by_model(readings: DataFrame, info: DataFrame) -> DataFrame:
+    """Total warnings per machine and model, largest first; groups with a NULL
+    machine or model are left out. Readings are summed per machine before the
+    details are attached."""
+    joined = _per_machine_then_details(readings, info, ["model"], F.sum("num_warnings"))
+    totals = (joined.where(F.col("machine_id").isNotNull() & F.col("model").isNotNull())
               .groupBy("machine_id", "model")
-              .agg(F.coalesce(F.sum("num_warnings"), F.lit(0)).cast("long").alias("total_warnings")))
+              .agg(F.coalesce(F.sum("_total"), F.lit(0)).cast("long").alias("total_warnings")))
     ranked = with_position(totals, [F.col("total_warnings").desc(), F.col("machine_id").asc(),
                                     F.col("model").asc()])
     return ranked.select(F.col("position").cast("int").alias("position"), "machine_id", "model",
@@ -116,7 +133,7 @@ def machine_daily_treatments(spark: SparkSession, root: str) -> DataFrame:
 
 def machine_top_hours(spark: SparkSession, root: str) -> DataFrame:
     """Five machines with the most operating hours, with manufacturer and location."""
-    return top_hours(_detail(spark, root))
+    return top_hours(_readings(spark, root), read_input(spark, root, "machine_info"))
 
 
 def machine_alarm_maintenance(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +148,7 @@ def machine_sensor_series(spark: SparkSession, root: str, machine: str = DEFAULT
 
 def machine_warnings(spark: SparkSession, root: str) -> DataFrame:
     """Total warnings per machine and model, largest first."""
-    return warnings_by_model(_detail(spark, root))
+    return warnings_by_model(_readings(spark, root), read_input(spark, root, "machine_info"))
 
 
 def machine_treatments(spark: SparkSession, root: str) -> DataFrame:
