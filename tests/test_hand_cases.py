@@ -241,3 +241,19 @@ def test_whole_second_difference(spark):
                                "a timestamp_ntz, b timestamp_ntz")
     row = df.select(seconds_between("a", "b").alias("w"), seconds_between("a", "b", whole=False).alias("f")).first()
     assert row.w == 1 and abs(row.f - 0.2) < 1e-9
+
+
+def test_month_end_window_keeps_only_midnight(spark):
+    from tablekit.plans import machines
+    # Readings and maintenance rows made up for the test.
+    readings = spark.createDataFrame(
+        [("M1", dt.datetime(2024, 3, 31, 0, 0), 1, 0, 1.0, 1.0, "A1"),
+         ("M2", dt.datetime(2024, 3, 31, 8, 0), 1, 0, 1.0, 1.0, "A2"),
+         ("M2", dt.datetime(2024, 3, 31, 9, 0), 1, 0, 1.0, 1.0, "A3")],
+        "machine_id string, date timestamp_ntz, num_treatments long, num_warnings long, "
+        "hours_of_operation double, sensor_data double, alarms string")
+    maintenance = spark.createDataFrame(
+        [("M1", dt.datetime(2024, 3, 10), "check", None), ("M2", dt.datetime(2024, 3, 11), "check", "x")],
+        "machine_id string, date timestamp_ntz, maintenance_type string, notes string")
+    rows = machines.alarm_maintenance(readings, maintenance).collect()
+    assert [r.machine_id for r in rows] == ["M1"]
