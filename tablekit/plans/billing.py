@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions import money
 from tablekit.operators.ordered import with_position
 from tablekit.sources.sinks import replace_table
 from tablekit.sources.tables import read_input
@@ -58,6 +59,12 @@ def apply_slicers(billing: DataFrame, selections: Mapping[str, Sequence[object]]
     return billing.where(cond)
 
 
+def _dollars(c: Column | str = "amount_usd") -> Column:
+    """Exact sum of an amount (decimals), returned as a double: the same total
+    however the rows are split into tasks."""
+    return F.sum(money(c)).cast("double")
+
+
 def _month(c: str = "usage_date") -> Column:
     return F.trunc(c, "month")
 
@@ -66,7 +73,7 @@ def _month_columns(months: Sequence[str]) -> list[Column]:
     out = []
     for m in months:
         first = F.lit(f"{m}-01").cast("date")
-        out.append(F.sum(F.when(_month() == first, F.col("amount_usd"))).alias(f"usd_{m.replace('-', '_')}"))
+        out.append(_dollars(F.when(_month() == first, F.col("amount_usd"))).alias(f"usd_{m.replace('-', '_')}"))
     return out
 
 
@@ -74,19 +81,19 @@ def by_category(billing: DataFrame) -> DataFrame:
     """Cost per category and month, with each category's rank by total cost.
     Totals come from the monthly sums, so the billing rows are read once."""
     per_month = billing.groupBy("meter_category", _month().alias("month")).agg(
-        F.sum("amount_usd").alias("cost_usd"))
-    totals = per_month.groupBy("meter_category").agg(F.sum("cost_usd").alias("_total"))
+        F.sum(money("amount_usd")).alias("_cost"))
+    totals = per_month.groupBy("meter_category").agg(F.sum("_cost").alias("_total"))
     ranked = with_position(totals, [F.col("_total").desc_nulls_last(), F.col("meter_category").asc_nulls_last()],
                            "category_position", bounded=True) \
         .select(F.col("meter_category").alias("_category"), "category_position")
     return (per_month.join(ranked, F.col("meter_category").eqNullSafe(F.col("_category")))
-            .select("meter_category", "month", "cost_usd",
+            .select("meter_category", "month", F.col("_cost").cast("double").alias("cost_usd"),
                     F.col("category_position").cast("int").alias("category_position")))
 
 
 def daily(billing: DataFrame) -> DataFrame:
     """Dollar cost per usage day."""
-    return billing.groupBy("usage_date").agg(F.sum("amount_usd").alias("cost_usd"))
+    return billing.groupBy("usage_date").agg(_dollars().alias("cost_usd"))
 
 
 def customer_months(billing: DataFrame, months: Sequence[str] = MONTHS) -> DataFrame:
@@ -97,13 +104,13 @@ def customer_months(billing: DataFrame, months: Sequence[str] = MONTHS) -> DataF
 def product_detail(billing: DataFrame) -> DataFrame:
     """Dollar cost per category, subcategory, meter and month (NULL is a value)."""
     return (billing.groupBy("meter_category", "meter_sub_category", "meter_name", _month().alias("month"))
-            .agg(F.sum("amount_usd").alias("cost_usd")))
+            .agg(_dollars().alias("cost_usd")))
 
 
 def drill_rollup(billing: DataFrame) -> DataFrame:
     """Cost at every level of category > subcategory > meter, plus the total."""
     rolled = billing.rollup("meter_category", "meter_sub_category", "meter_name").agg(
-        F.sum("amount_usd").alias("cost_usd"), F.grouping_id().alias("_gid"))
+        _dollars().alias("cost_usd"), F.grouping_id().alias("_gid"))
     level = (F.lit(3) - F.bit_count(F.col("_gid"))).cast("int")
     return rolled.select(level.alias("level"), "meter_category", "meter_sub_category", "meter_name", "cost_usd")
 
@@ -133,7 +140,7 @@ def missing_rates(usage: DataFrame, rates: DataFrame) -> DataFrame:
     lines = usage.select("api_currency", _month().alias("month"), "billing_pre_tax_total")
     return (lines.join(rate_keys, ["api_currency", "month"], "left_anti")
             .groupBy("api_currency", "month")
-            .agg(F.count(F.lit(1)).alias("usage_rows"), F.sum("billing_pre_tax_total").alias("amount")))
+            .agg(F.count(F.lit(1)).alias("usage_rows"), _dollars("billing_pre_tax_total").alias("amount")))
 
 
 def platform_key_check(platforms: DataFrame, usage: DataFrame) -> DataFrame:

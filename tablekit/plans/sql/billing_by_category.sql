@@ -7,9 +7,9 @@ WITH billing AS (
   LEFT JOIN cloud_platforms p ON p.Country = u.api_country
   LEFT JOIN fx_rates r ON r.CurrencyCode = u.api_currency
        AND date_trunc('month', CAST(r.Month AS DATE)) = date_trunc('month', u.usage_date)),
-totals AS (SELECT meter_category, sum(amount_usd) AS total FROM billing GROUP BY 1),
+totals AS (SELECT meter_category, CAST(sum(CAST(amount_usd AS DECIMAL(38, 10))) AS DOUBLE) AS total FROM billing GROUP BY 1),
 ranked AS (SELECT meter_category, CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, meter_category ASC NULLS LAST) AS INTEGER) AS category_position FROM totals)
-SELECT b.meter_category, CAST(date_trunc('month', b.usage_date) AS DATE) AS month, sum(b.amount_usd) AS cost_usd,
+SELECT b.meter_category, CAST(date_trunc('month', b.usage_date) AS DATE) AS month, CAST(sum(CAST(b.amount_usd AS DECIMAL(38, 10))) AS DOUBLE) AS cost_usd,
        any_value(r.category_position) AS category_position
 FROM billing b JOIN ranked r ON b.meter_category IS NOT DISTINCT FROM r.meter_category
 GROUP BY 1, 2

@@ -8,7 +8,7 @@ WITH billing AS (
   LEFT JOIN fx_rates r ON r.CurrencyCode = u.api_currency
        AND date_trunc('month', CAST(r.Month AS DATE)) = date_trunc('month', u.usage_date))
 SELECT customer_name, api_country,
-       sum(amount_usd) FILTER (WHERE date_trunc('month', usage_date) = DATE '2023-10-01') AS usd_2023_10,
-       sum(amount_usd) FILTER (WHERE date_trunc('month', usage_date) = DATE '2023-11-01') AS usd_2023_11,
-       sum(amount_usd) FILTER (WHERE date_trunc('month', usage_date) = DATE '2023-12-01') AS usd_2023_12
+       CAST(sum(CAST(amount_usd AS DECIMAL(38, 10))) FILTER (WHERE date_trunc('month', usage_date) = DATE '2023-10-01') AS DOUBLE) AS usd_2023_10,
+       CAST(sum(CAST(amount_usd AS DECIMAL(38, 10))) FILTER (WHERE date_trunc('month', usage_date) = DATE '2023-11-01') AS DOUBLE) AS usd_2023_11,
+       CAST(sum(CAST(amount_usd AS DECIMAL(38, 10))) FILTER (WHERE date_trunc('month', usage_date) = DATE '2023-12-01') AS DOUBLE) AS usd_2023_12
 FROM billing GROUP BY 1, 2

@@ -8,5 +8,5 @@ WITH billing AS (
   LEFT JOIN fx_rates r ON r.CurrencyCode = u.api_currency
        AND date_trunc('month', CAST(r.Month AS DATE)) = date_trunc('month', u.usage_date))
 SELECT meter_category, meter_sub_category, meter_name, CAST(date_trunc('month', usage_date) AS DATE) AS month,
-       sum(amount_usd) AS cost_usd
+       CAST(sum(CAST(amount_usd AS DECIMAL(38, 10))) AS DOUBLE) AS cost_usd
 FROM billing GROUP BY 1, 2, 3, 4

@@ -28,6 +28,8 @@ def _jobs(spark, root):
         "billing_usd": lambda: billing.billing_usd(spark, root, publish=False),
         "shop_clean_exact": lambda: shop.shop_clean_exact(spark, root),
         "machine_top_hours": lambda: machines.machine_top_hours(spark, root),
+        "billing_by_category": lambda: billing.billing_by_category(spark, root),
+        "billing_drill_rollup": lambda: billing.billing_drill_rollup(spark, root),
     }
 
 
@@ -46,7 +48,8 @@ def test_filters_reach_the_scan(spark, root):
     assert "ReadSchema: struct<machine_id:string,num_treatments:bigint>" in scan
 
 
-@pytest.mark.parametrize("name", ["ticket_daily_sla", "chat_conversations", "shop_clean_exact"])
+@pytest.mark.parametrize("name", ["ticket_daily_sla", "chat_conversations", "shop_clean_exact",
+                                  "billing_by_category", "billing_drill_rollup", "machine_top_hours"])
 def test_result_does_not_depend_on_partition_count(spark, root, name):
     results = []
     old = spark.conf.get("spark.sql.shuffle.partitions")
