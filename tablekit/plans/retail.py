@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.functions import money
+
 # Dashboard defaults: sale dates (NULL also kept) and adult ages.
 DATE_RANGE = ("2023-01-01", "2024-01-01")
 AGE_RANGE = (18, 64)
@@ -37,7 +39,7 @@ def daily(sales: DataFrame, **filters) -> DataFrame:
     """Quantity and amount per sale date under the dashboard filters."""
     return (filter_sales(sales, **filters).groupBy("sale_date")
             .agg(F.sum("quantity").cast("double").alias("quantity"),
-                 F.sum("amount").cast("double").alias("amount")))
+                 F.sum(money("amount")).cast("double").alias("amount")))
 
 
 def averages(sales: DataFrame, **filters) -> DataFrame:
