@@ -229,7 +229,7 @@ def exact_quantiles_by(df: DataFrame, group: str, value: str, probs: Sequence[fl
     ``lower`` takes the smallest value whose cumulative share is at least p.
     All groups are ranked in one distributed pass (``with_row_no`` over
     ``(group, value)``); only the few rows at the wanted positions are picked
-    out, through a broadcast table of positions. No value list is gathered.
+    out by a join on the row number. No value list is gathered.
     """
     values = df.select(F.col(group).alias("_tk_g"), F.col(value).alias("_tk_v")) \
         .where(F.col("_tk_v").isNotNull())
@@ -253,11 +253,13 @@ def exact_quantiles_by(df: DataFrame, group: str, value: str, probs: Sequence[fl
                  .unionByName(wanted.select("_tk_g", "q", F.col("hi").alias("_tk_i"), F.lit(False).alias("is_lo"))))
     # Row numbers are unique, so the position alone picks the row; the group
     # travels along and may be NULL.
-    picked = numbered.drop("_tk_g").join(F.broadcast(positions), "_tk_i")
+    # The positions table has a few rows per group; it is not hinted, so the
+    # planner broadcasts it only when its measured size is small.
+    picked = numbered.drop("_tk_g").join(positions, "_tk_i")
     fracs = wanted.select(F.col("_tk_g").alias("_tk_g2"), F.col("q").alias("_tk_q2"), "frac")
     per_q = (picked.groupBy("_tk_g", "q").agg(F.max(F.when(F.col("is_lo"), F.col("_tk_v"))).alias("lo_v"),
                                               F.max(F.when(~F.col("is_lo"), F.col("_tk_v"))).alias("hi_v"))
-             .join(F.broadcast(fracs), F.col("_tk_g").eqNullSafe(F.col("_tk_g2")) & (F.col("q") == F.col("_tk_q2")))
+             .join(fracs, F.col("_tk_g").eqNullSafe(F.col("_tk_g2")) & (F.col("q") == F.col("_tk_q2")))
              .drop("_tk_g2", "_tk_q2"))
     v = F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac") if method == "linear" else F.col("lo_v")
     out = per_q.groupBy("_tk_g").agg(*[F.max(F.when(F.col("q") == q, v)).alias(f"q{q}")
