@@ -239,6 +239,25 @@ def _first_hour(ts: Column) -> Column:
     return F.when(hour == ts, hour).otherwise(F.timestamp_add("HOUR", F.lit(1), hour))
 
 
+# Updater ids of support agents (requesters have large ids, 999 is an automation account).
+AGENT_IDS = (1001, 1200)
+
+
+def agent_activity(typed: DataFrame, agents: tuple[int, int] = AGENT_IDS) -> DataFrame:
+    """Per agent: status changes made, distinct tickets touched, first replies
+    (a change out of ``new`` by someone other than the previous updater, as in
+    the service-time metrics) and changes to solved or closed. Aggregated with
+    partial aggregation, so a very busy agent is combined on every task."""
+    d = _with_prev_micros(typed)
+    first_reply = (F.col("previous_status") == F.lit("new")) & (F.col("updater_id") != F.col("prev_updater_id"))
+    return (d.where(F.col("updater_id").between(*agents))
+            .groupBy("updater_id")
+            .agg(F.count(F.lit(1)).alias("transitions"),
+                 F.count_distinct("ticket_id").alias("tickets"),
+                 F.count_if(F.coalesce(first_reply, F.lit(False))).alias("first_replies"),
+                 F.count_if(F.col("status").isin(*END_STATES)).alias("solves")))
+
+
 def log_checks(typed: DataFrame) -> DataFrame:
     """Tickets that break the preconditions of the service-time metrics, as
     ``(rule, ticket_id, violations)``: NULL status, more than one ``new`` row,
@@ -334,6 +353,11 @@ def ticket_backlog_hourly(spark: SparkSession, root: str, opened_at: str = DEFAU
     return backlog(completed, hourly_grid(completed), _first_hour)
 
 
+def ticket_agent_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per support agent: changes made, tickets touched, first replies and solves."""
+    return agent_activity(type_log(_raw(spark, root)))
+
+
 def ticket_log_checks(spark: SparkSession, root: str) -> DataFrame:
     """Tickets that break the preconditions of the service-time metrics."""
     return log_checks(type_log(_raw(spark, root)))
