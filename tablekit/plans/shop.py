@@ -78,6 +78,22 @@ def brand_popularity(cleaned: DataFrame) -> DataFrame:
     return ranked.select(F.col("position").cast("int").alias("position"), "brand", "events")
 
 
+def brand_funnel(events: DataFrame) -> DataFrame:
+    """Per brand: views, carts, removals from cart, purchases, distinct buyers
+    and purchases per view (NULL without views). One aggregation with partial
+    aggregation, so a brand holding a large share of events is combined on
+    every task before the shuffle."""
+    kind = F.col("event_type")
+    per_brand = events.groupBy("brand").agg(
+        F.count_if(kind == F.lit("view")).alias("views"),
+        F.count_if(kind == F.lit("cart")).alias("carts"),
+        F.count_if(kind == F.lit("remove_from_cart")).alias("removals"),
+        F.count_if(kind == F.lit("purchase")).alias("purchases"),
+        F.count_distinct(F.when(kind == F.lit("purchase"), F.col("user_id"))).alias("buyers"))
+    return per_brand.withColumn(
+        "purchases_per_view", F.when(F.col("views") > 0, F.col("purchases") / F.col("views")))
+
+
 # --- jobs -------------------------------------------------------------------------------------
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +131,12 @@ def shop_price_summary(spark: SparkSession, root: str) -> DataFrame:
     return price_summary(events, trim(events))
 
 
+def shop_brand_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand: views, carts, removals, purchases, buyers and purchases per view,
+    over all events that name a brand."""
+    return brand_funnel(_events(spark, root))
+
+
 def shop_brand_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned events per brand, most first."""
     return brand_popularity(trim(_events(spark, root)))
