@@ -47,7 +47,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root; see --list")
-    spark = build_session(master=args.master)
+    from pyspark.sql import SparkSession
+
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(master=args.master)
     result = jobs[args.job](spark, args.root)
     if args.out:
         if args.format == "csv":
@@ -57,7 +60,8 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(20, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
