@@ -292,10 +292,13 @@ def sequence_in_group(df: DataFrame, key: Sequence[str], order: Sequence[SortKey
     over balanced ranges and each key's first number is subtracted, so a key
     with most of the rows is still spread over many tasks."""
     numbered = with_row_no(df, [F.col(k) for k in key] + list(order), name="_tk_seq")
-    firsts = numbered.groupBy(*key).agg(F.min("_tk_seq").alias("_tk_first"))
-    return (numbered.join(firsts, list(key), "left")
+    firsts = numbered.groupBy(*key).agg(F.min("_tk_seq").alias("_tk_first")) \
+        .select(*[F.col(k).alias(f"_tk_k{i}") for i, k in enumerate(key)], "_tk_first")
+    # NULL is a key of its own, so the keys are matched NULL-safely.
+    cond = [F.col(k).eqNullSafe(F.col(f"_tk_k{i}")) for i, k in enumerate(key)]
+    return (numbered.join(firsts, cond, "left")
             .withColumn(name, F.col("_tk_seq") - F.col("_tk_first") + 1)
-            .drop("_tk_seq", "_tk_first"))
+            .drop("_tk_seq", "_tk_first", *[f"_tk_k{i}" for i in range(len(key))]))
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

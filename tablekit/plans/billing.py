@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions import money
 from tablekit.operators.ordered import with_position
+from tablekit.operators.reshape import apply_slicers
 from tablekit.sources.sinks import replace_table
 from tablekit.sources.tables import read_input
 
@@ -46,19 +47,6 @@ def convert(usage: DataFrame, platforms: DataFrame, rates: DataFrame) -> DataFra
                          (F.col("amount") * F.col("usd_per_unit")).alias("amount_usd"))
 
 
-def apply_slicers(billing: DataFrame, selections: Mapping[str, Sequence[object]] | None = None) -> DataFrame:
-    """Keep rows whose members are selected; a missing slicer keeps everything and
-    ``None`` in a selection selects NULL."""
-    cond = F.lit(True)
-    for col, members in (selections or {}).items():
-        values = [m for m in members if m is not None]
-        c = F.col(col).isin(*values) if values else F.lit(False)
-        if any(m is None for m in members):
-            c = c | F.col(col).isNull()
-        cond = cond & c
-    return billing.where(cond)
-
-
 def _dollars(c: Column | str = "amount_usd") -> Column:
     """Exact sum of an amount (decimals), returned as a double: the same total
     however the rows are split into tasks."""

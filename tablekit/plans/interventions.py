@@ -56,7 +56,7 @@ def _in_taxonomy(rows: DataFrame, paths: DataFrame) -> DataFrame:
 
 def _with_projects(rows: DataFrame, projects: DataFrame) -> DataFrame:
     per_project = projects.groupBy("project_name").agg(
-        F.first("country", ignorenulls=True).alias("country"),
+        F.min("country").alias("country"),
         F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
     return rows.join(per_project, "project_name", "left")
 

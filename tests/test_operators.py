@@ -112,3 +112,10 @@ def test_ranges_stay_balanced_when_one_key_holds_a_third_of_rows(spark):
     sizes = [r["count"] for r in numbered.groupBy("_tk_part").count().collect()]
     assert sum(sizes) == n and len(sizes) >= 10
     assert max(sizes) <= 2 * n / len(sizes)
+
+
+def test_sequence_numbers_keep_a_null_key(spark):
+    from tablekit.operators.ordered import sequence_in_group
+    df = spark.createDataFrame([(None, 2), (None, 1), (5, 7)], "k int, t int")
+    got = sorted((r.k is None, r.t, r.seq) for r in sequence_in_group(df, ["k"], ["t"]).collect())
+    assert got == [(False, 7, 1), (True, 1, 1), (True, 2, 2)]
