@@ -116,3 +116,33 @@ def test_merging_records_keeps_the_points_total(spark, rows):
         assert r.TotalPointsGained == sum(k[5] for k in kept if k[0] == r.id)
     total_seconds = sum(int(h) * 3600 + int(m) * 60 + int(s) for h, m, s in (r.Duration.split(":") for r in grouped))
     assert total_seconds == sum(k[4] for k in kept)
+
+
+message_rows = st.lists(st.tuples(st.integers(min_value=1, max_value=3), st.sampled_from([7, 9, 5]),
+                                  st.integers(min_value=0, max_value=20), st.sampled_from(["A", "B", None])),
+                        min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(message_rows)
+def test_chat_summary_matches_brute_force(spark, rows):
+    from tablekit.plans import chat
+    # Chat messages made up for the test: customer 7, courier 9, support 5.
+    base = dt.datetime(2024, 2, 1, 10, 0)
+    msgs = [(i, o, 7, 9, sender, stage, base + dt.timedelta(seconds=s)) for i, (o, sender, s, stage) in enumerate(rows)]
+    df = spark.createDataFrame(msgs, "index bigint, order_id bigint, customer_id bigint, courier_id bigint, "
+                                     "from_id bigint, order_stage string, message_sent_time timestamp_ntz")
+    orders = spark.createDataFrame([(1, "ABC")], "order_id bigint, city_code string")
+    got = {r.order_id: r for r in chat.conversations(df, orders).collect()}
+    for order in {m[1] for m in msgs}:
+        mine = sorted((m for m in msgs if m[1] == order), key=lambda m: (m[6], m[0]))
+        first = mine[0]
+        others = [m for m in mine if m[4] != first[4]]
+        r = got[order]
+        assert r.first_message_by == ("customer" if first[4] == 7 else "courier")
+        assert r.conversation_started_at == first[6]
+        assert r.first_response_seconds == (int((others[0][6] - first[6]).total_seconds()) if others else None)
+        assert r.courier_messages == sum(1 for m in mine if m[4] == 9)
+        assert r.customer_messages == sum(1 for m in mine if m[4] == 7)
+        assert r.last_message_order_stage == mine[-1][5]
+        assert r.city_code == ("ABC" if order == 1 else None)
