@@ -146,3 +146,39 @@ def test_chat_summary_matches_brute_force(spark, rows):
         assert r.customer_messages == sum(1 for m in mine if m[4] == 7)
         assert r.last_message_order_stage == mine[-1][5]
         assert r.city_code == ("ABC" if order == 1 else None)
+
+
+ticket_rows = st.lists(st.tuples(st.integers(min_value=1, max_value=3), st.sampled_from(["new", "open", "hold", "solved"]),
+                                 st.sampled_from(["new", "open", "hold", None]), st.sampled_from([1.0, 2.0, None]),
+                                 st.integers(min_value=0, max_value=40)),
+                       min_size=1, max_size=20)
+
+
+@SETTINGS
+@given(ticket_rows)
+def test_ticket_times_match_brute_force(spark, rows):
+    # Ticket rows made up for the test.
+    start = dt.datetime(2024, 4, 20, 0, 0)
+    raw = [(t, s, p, u, (start + dt.timedelta(hours=h)).strftime("%Y-%m-%d %H:%M:%S")) for t, s, p, u, h in rows]
+    log = tickets.type_log(spark.createDataFrame(
+        raw, "TICKET_ID bigint, VALUE_STATUS string, VALUE_PREVIOUS_VALUE string, Updater_id double, CREATED_AT string"))
+    completed = tickets.complete_lifecycle(log).collect()
+    got = sorted((r.ticket_id, r.created_at, r.total_minutes, r.waiting_minutes, r.first_reply_minutes)
+                 for r in tickets.ticket_times(tickets.complete_lifecycle(log)).collect())
+    rank = {s: i for i, s in enumerate(tickets.STATUS_ORDER)}
+    key = lambda r: (r.created_at, rank.get(r.status, len(rank)), (r.status is not None, r.status or ""),
+                     (r.previous_status is not None, r.previous_status or ""), (r.updater_id is not None, r.updater_id or 0))
+    want = []
+    for t in {r.ticket_id for r in completed}:
+        mine = sorted((r for r in completed if r.ticket_id == t), key=key)
+        steps = [(cur, (cur.created_at - prev.created_at).total_seconds() / 60, prev.updater_id)
+                 for prev, cur in zip(mine, mine[1:])]
+        solved = min(r.created_at for r in mine if r.status in ("solved", "closed"))
+        waiting = [m for cur, m, _ in steps if cur.previous_status in ("new", "open", "hold")]
+        replies = [m for cur, m, pu in steps if cur.previous_status == "new" and cur.updater_id is not None
+                   and pu is not None and cur.updater_id != pu]
+        for r in mine:
+            if r.status == "new":
+                want.append((t, r.created_at, (solved - r.created_at).total_seconds() / 60,
+                             sum(waiting) if waiting else None, min(replies) if replies else None))
+    assert got == sorted(want)
