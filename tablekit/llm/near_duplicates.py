@@ -180,13 +180,14 @@ def _candidates(cells: DataFrame, labels: DataFrame, turn: int, similarity: int)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
+    """``doc_id, n_shingles, component_id, kept, text_hash, chosen`` for each row of ``docs``.
 
     Two documents are linked if their sets (see ``text_sets``) have at least
     ``similarity`` percent of all their runs in common; ``component_id`` is the smallest
     ``doc_id`` that links lead to, and ``kept`` tells the document that has it. Equal sets
     are always linked. Texts without words are linked with nothing. A row without an id
-    is kept only if nothing it is linked with has one.
+    is kept only if nothing it is linked with has one. Where ids repeat, ``chosen`` tells
+    the one text that stands for its component.
     """
     found = stored(sketches(docs), "sketches")
     identifier = F.coalesce("doc_id", F.lit(_NO_ID))
@@ -216,17 +217,34 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
                                      "component", "left").select("node", F.coalesce("to", "component").alias("component")))
         turn += 1
 
-    placed = nodes.select("node", "a", "b", "n_shingles", "id").join(labels, "node", "left") \
+    placed = nodes.select("node", "a", "b", "n_shingles", "id", "text_hash").join(labels, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
-    smallest = placed.groupBy("component").agg(F.min("id").alias("least"))
-    groups = settled(placed.join(smallest, "component").select("a", "b", "n_shingles", "least"))
-    component = F.when(F.col("least") != _NO_ID, F.col("least"))
-    return (found.select("doc_id", "a", "b", "n_shingles").join(groups, ["a", "b", "n_shingles"], "left")
-            .select("doc_id", "n_shingles", F.when(F.col("least").isNull(), F.col("doc_id")).otherwise(component)
-                    .alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    smallest = placed.groupBy("component").agg(F.min("id").alias("least"), F.min_by("text_hash", "id").alias("its_text"))
+    groups = settled(placed.join(smallest, "component").select("a", "b", "n_shingles", "least", "its_text"))
+    alone = F.col("least").isNull()  # a text without words
+    component = F.when(alone, F.col("doc_id")).when(F.col("least") != _NO_ID, F.col("least"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return (found.select("doc_id", "text_hash", "a", "b", "n_shingles").join(groups, ["a", "b", "n_shingles"], "left")
+            .withColumn("component_id", component)
+            .select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "text_hash",
+                    (kept & (alone | (F.col("text_hash") == F.col("its_text")))).alias("chosen")))
+
+
+def without_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that with the smallest
+    ``doc_id``. Of rows repeated as a whole, one stays; texts without words all do."""
+    chosen = stored(near_duplicate_groups(docs, similarity).where("chosen"), "chosen")
+    left = docs.withColumn("_hash", F.xxhash64("text")).alias("d").join(
+        chosen.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("_hash") == F.col("c.text_hash")),
+        "left_semi")
+    repeated = chosen.where("n_shingles > 0").groupBy("doc_id", "text_hash").count().where("count > 1")
+    if not repeated.isEmpty():
+        # Only then is it worth comparing the rows that are left.
+        wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+        left = left.where(~wordless).dropDuplicates(["doc_id", "_hash"]).unionByName(left.where(wordless))
+    return left.drop("_hash")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates of every document."""
-    return near_duplicate_groups(read_input(spark, root, "documents", ["doc_id", "text"]))
+    return near_duplicate_groups(read_input(spark, root, "documents", ["doc_id", "text"])).drop("text_hash", "chosen")
