@@ -92,10 +92,12 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName, whole: bool = True)
     ``whole`` subtracts whole epoch seconds (the SQL habit: fractions of each
     time are dropped before subtracting); otherwise the fraction is kept.
     """
-    s, e = _col(start).cast("timestamp"), _col(end).cast("timestamp")
+    # On naive times, so a clock change in the session's time zone adds nothing.
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    s, e = (F.timestamp_diff("MICROSECOND", epoch, _col(c).cast("timestamp_ntz")) for c in (start, end))
     if whole:
-        return F.unix_timestamp(e) - F.unix_timestamp(s)
-    return (F.unix_micros(e) - F.unix_micros(s)) / F.lit(1_000_000.0)
+        return F.floor(e / F.lit(1_000_000.0)) - F.floor(s / F.lit(1_000_000.0))
+    return (e - s) / F.lit(1_000_000.0)
 
 
 def age_years(birth: ColumnOrName, at: ColumnOrName) -> Column:

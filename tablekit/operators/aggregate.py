@@ -55,7 +55,10 @@ def fixed_grain_distinct(df: DataFrame, grain: Sequence[str], col: str, out: str
     """Distinct count of ``col`` at a fixed grain, attached to every row,
     whatever later filters the report applies."""
     counts = df.groupBy(*grain).agg(F.count_distinct(col).alias(out))
-    return df.join(counts, list(grain), "left")
+    # NULL is a grain of its own, so the keys are matched NULL-safely.
+    renamed = counts.select(*[F.col(g).alias(f"_tk_g{i}") for i, g in enumerate(grain)], out)
+    same = [F.col(g).eqNullSafe(F.col(f"_tk_g{i}")) for i, g in enumerate(grain)]
+    return df.join(renamed, same, "left").drop(*[f"_tk_g{i}" for i in range(len(grain))])
 
 
 def toggled_measures(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
@@ -75,15 +78,16 @@ def drill_rollup(df: DataFrame, levels: Sequence[str], measures: Sequence[Column
 
 def period_crosstab(df: DataFrame, rows: Sequence[str], date: str, measure: str,
                     periods: Sequence[str], unit: str = "month") -> DataFrame:
-    """Sums with one column per period (``YYYY-MM`` for months, ``YYYY`` for
-    years); the period list is given, so no extra pass discovers it."""
-    fmt = {"month": "yyyy-MM", "year": "yyyy"}[unit]
+    """Sums with one column per period (``YYYY-MM`` for months, ``YYYY-Q1`` for
+    quarters, ``YYYY`` for years); the period list is given, so no extra pass
+    discovers it."""
+    fmt = {"month": "yyyy-MM", "quarter": "yyyy-'Q'q", "year": "yyyy"}[unit]
     key = F.date_format(F.col(date), fmt)
     return df.groupBy(*rows).agg(*[F.sum(F.when(key == F.lit(p), F.col(measure))).alias(p.replace("-", "_"))
                                    for p in periods])
 
 
 def collect_values(df: DataFrame, key: str, col: str) -> DataFrame:
-    """Sorted distinct values per key (NULLs left out). Meant for keys with few
-    values; the array of one key is built in one task."""
-    return df.groupBy(key).agg(F.sort_array(F.collect_set(col)).alias(col))
+    """All values per key, sorted and with repeats (NULLs left out). Meant for keys
+    with few values; the array of one key is built in one task."""
+    return df.groupBy(key).agg(F.sort_array(F.collect_list(col)).alias(col))

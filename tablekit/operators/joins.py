@@ -1,9 +1,8 @@
 """Joins with a rule beyond a plain equi-join.
 
 Plain joins (``fact.join(dim, on, "left")``) are written directly. Broadcasts
-are only hinted for tables whose size is checked first (``broadcast_if_small``)
-or bounded by a parameter (a snapshot grid); otherwise adaptive execution
-decides from the real size at run time.
+are only hinted for tables bounded by a parameter (a snapshot grid); otherwise
+adaptive execution decides from the real size at run time.
 """
 
 from __future__ import annotations
@@ -16,13 +15,6 @@ from pyspark.sql import functions as F
 from tablekit.operators.ordered import SortKey, with_next
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows (counted first),
-    else ``df`` unchanged so the planner can shuffle instead."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def left_lookup_on(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Left join on differently named keys; the right key is dropped. NULL keys
     never match."""
@@ -33,10 +25,11 @@ def period_lookup(fact: DataFrame, rates: DataFrame, date: str, key: str, rate_k
                   rate_month: str) -> DataFrame:
     """Left join on (month of ``date``, ``key``): the rate of exactly that month,
     no carry-forward."""
-    r = rates.withColumn("_tk_month", F.trunc(F.to_date(rate_month), "month"))
-    return (fact.withColumn("_tk_month", F.trunc(F.to_date(date), "month"))
-            .join(r, (F.col(key) == r[rate_key]) & (F.col("_tk_month") == r["_tk_month"]), "left")
-            .drop("_tk_month").drop(r[rate_key]))
+    r = (rates.withColumn("_tk_rate_month", F.trunc(F.to_date(rate_month), "month"))
+         .withColumnRenamed(rate_key, "_tk_rate_key"))
+    month = F.trunc(F.to_date(F.col(date)), "month")
+    return (fact.join(r, (F.col(key) == F.col("_tk_rate_key")) & (month == F.col("_tk_rate_month")), "left")
+            .drop("_tk_rate_month", "_tk_rate_key"))
 
 
 def join_many(base: DataFrame, others: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
@@ -54,14 +47,6 @@ def join_other_party(rows: DataFrame, first: DataFrame, key: str, party: str) ->
     return rows.join(f, key).where(F.col(party) != F.col("_tk_first_party")).drop("_tk_first_party")
 
 
-def range_join(grid: DataFrame, events: DataFrame, ts: str, grid_ts: str = "snapshot_at") -> DataFrame:
-    """Every event at or before each grid time, keeping grid times with no
-    event. The grid is bounded by its parameters and is broadcast."""
-    matched = events.join(F.broadcast(grid), F.col(ts) <= F.col(grid_ts), "inner")
-    empty = grid.join(matched.select(grid_ts).distinct(), grid_ts, "left_anti")
-    return matched.unionByName(empty, allowMissingColumns=True)
-
-
 def state_as_of(events: DataFrame, grid: DataFrame, key: Sequence[str], order: Sequence[SortKey],
                 ts: str, state: str, grid_ts: str = "snapshot_at") -> DataFrame:
     """Each key's latest ``state`` at each grid time: every event is valid from

@@ -324,8 +324,10 @@ def nth_in_group(df: DataFrame, key: Sequence[str], order: Sequence[SortKey], co
     from the end), one row per key that has one."""
     seq = sequence_in_group(df, key, order, "_tk_nth")
     if n < 0:
-        sizes = seq.groupBy(*key).agg(F.max("_tk_nth").alias("_tk_size"))
-        seq = seq.join(sizes, list(key)).where(F.col("_tk_nth") == F.col("_tk_size") + n + 1)
+        sizes = seq.groupBy(*key).agg(F.max("_tk_nth").alias("_tk_size")) \
+            .select(*[F.col(k).alias(f"_tk_k{i}") for i, k in enumerate(key)], "_tk_size")
+        same = [F.col(k).eqNullSafe(F.col(f"_tk_k{i}")) for i, k in enumerate(key)]
+        seq = seq.join(sizes, same).where(F.col("_tk_nth") == F.col("_tk_size") + n + 1)
     else:
         seq = seq.where(F.col("_tk_nth") == n)
     return seq.select(*key, *cols)

@@ -40,10 +40,9 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def tail_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The last ``k`` rows in ``order``, returned in that order."""
-    reversed_order = [F.col(c).desc() if isinstance(c, str) else c for c in order]
-    return df.orderBy(*reversed_order).limit(k)
+def tail_rows(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """The last ``k`` rows in ascending order of the named columns, in that order."""
+    return df.orderBy(*[F.col(c).desc() for c in order]).limit(k).orderBy(*order)
 
 
 def sort_by_measure(df: DataFrame, dim: str, measure: Column, descending: bool = True) -> DataFrame:

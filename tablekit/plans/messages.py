@@ -45,8 +45,13 @@ def message_stream_archive(spark: SparkSession, root: str, keyword: str = DEFAUL
     """Run the archiving stream over the landed feed file(s) until everything
     landed is processed, then return the archive."""
     base = _fresh_folder(spark, "message_stream")
+    table = table_path(root, "feed_messages")
+    # A table stored as a folder is streamed itself. Spark does not stream a single
+    # file, so for one its folder is streamed and the other files are left out.
+    landed = spark.read.schema(ARCHIVE_SCHEMA).parquet(table).inputFiles()
+    single = len(landed) == 1 and landed[0].endswith(table_path("", "feed_messages"))
     archive = archive_path or f"{base}/archive"
-    query = stream_archive(spark, root, archive, checkpoint or f"{base}/checkpoint", keyword,
-                           file_glob=table_path("", "feed_messages").lstrip("/"))
+    query = stream_archive(spark, root if single else table, archive, checkpoint or f"{base}/checkpoint", keyword,
+                           file_glob=table_path("", "feed_messages").lstrip("/") if single else None)
     query.awaitTermination()
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)

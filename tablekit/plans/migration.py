@@ -119,7 +119,7 @@ def run_migration(records: DataFrame, rules: DataFrame, out_path: str) -> DataFr
     ``out_path``. Nothing is written if a check fails. Returns the rows written."""
     require(records.select("Duration"), {
         "Duration is HH:MM:SS": F.col("Duration").isNull()
-        | F.trim(F.col("Duration")).rlike(r"^\d+:[0-5]\d:[0-5]\d$")})
+        | F.col("Duration").rlike(r"\A\d{2,}:[0-5]\d:[0-5]\d\z")})
     result = group_records(map_records(records, rules))
     check_schema(result, EXPECTED_SCHEMA)
     write_csv(result, out_path)

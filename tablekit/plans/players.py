@@ -42,11 +42,12 @@ def value_fit(players: DataFrame) -> DataFrame:
     """Least-squares line of value, and of log value (value > 0), on rating."""
     def fit(df: DataFrame, y, target: str) -> DataFrame:
         x = F.col("overall").cast("double")
-        corr = F.corr(y, x)
-        return df.agg(F.lit(target).alias("target"), F.regr_slope(y, x).alias("slope"),
-                      F.regr_intercept(y, x).alias("intercept"),
-                      F.when(F.regr_slope(y, x).isNotNull(), corr * corr).alias("r2"),
-                      F.when(F.regr_slope(y, x).isNotNull(), corr).alias("correlation"),
+        # All are NULL where a constant column or too few players leave them undefined.
+        slope = F.try_divide(F.regr_sxy(y, x), F.regr_sxx(y, x))
+        corr = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+        return df.agg(F.lit(target).alias("target"), slope.alias("slope"),
+                      (F.regr_avgy(y, x) - slope * F.regr_avgx(y, x)).alias("intercept"),
+                      (corr * corr).alias("r2"), corr.alias("correlation"),
                       F.regr_count(y, x).alias("n"))
 
     value = F.col("value_eur").cast("double")

@@ -72,9 +72,9 @@ def sync_archive(feed: DataFrame, archive_path: str, keyword: str = "btc", now=N
 
 def _read_archive(spark: SparkSession, path: str) -> DataFrame:
     try:
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+        return spark.read.parquet(path)  # with the columns it has, which the caller checks
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if any(told in str(err) for told in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return spark.createDataFrame([], ARCHIVE_SCHEMA)
         raise
 

@@ -9,7 +9,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from tablekit.operators.aggregate import drill_rollup, mean_by_flags, period_crosstab, two_level_agg
-from tablekit.operators.joins import broadcast_if_small, keys_missing_state, range_join, state_as_of
+from tablekit.operators.joins import keys_missing_state, state_as_of
 from tablekit.operators.sets import except_members, sort_by_list
 from tablekit.sources.files import stale_files
 from tablekit.sources.workbooks import read_sheets
@@ -59,8 +59,6 @@ def test_state_as_of_matches_brute_force(spark):
     grid = spark.createDataFrame([(dt.datetime(2024, 1, 1, h),) for h in (0, 3, 5, 7, 12)], "snapshot_at timestamp_ntz")
     got = sorted((r.snapshot_at.hour, r.k, r.st) for r in state_as_of(ev, grid, ["k"], ["ts"], "ts", "st").collect())
     assert got == [(3, 1, "new"), (5, 1, "open"), (7, 1, "open"), (7, 2, "new"), (12, 1, "solved"), (12, 2, "new")]
-    joined = range_join(grid, ev, "ts")
-    assert joined.where(F.col("k").isNull()).count() == 1
 
 
 def test_rollup_levels_and_crosstab(spark):
@@ -80,7 +78,6 @@ def test_small_operators(spark):
     assert [r.s for r in sort_by_list(df, "s", ["y", "x"]).collect()] == ["y", "x", "x"]
     assert [r.cust for r in keys_missing_state(df, "cust", "s", ["y"]).collect()] == [2]
     assert sorted(r.s for r in except_members(df, "s", df.where("s = 'y'")).collect()) == ["x"]
-    assert broadcast_if_small(df, 10).count() == 3
 
 
 def test_group_sequences(spark):
