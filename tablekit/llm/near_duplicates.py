@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.shared import settled, stored
@@ -28,7 +28,6 @@ WIDTH = 5  # words in a run
 KEYS = 16  # in each of the two collections
 HASHES = 3  # in a key
 COMPARED = 4  # documents of a cell that its others are compared with in one pass
-BEST = 3  # of these that a document is compared with in one pass
 SIMILARITY = 75  # least percentage of common runs among all runs of two documents
 
 _NO_ID = (1 << 63) - 1  # stands for a missing doc_id and sorts last
@@ -161,33 +160,24 @@ def _cells(nodes: DataFrame) -> DataFrame:
             .select(F.xxhash64("key", "other").alias("cell"), "node", "size"))
 
 
-def _candidates(cells: DataFrame, labels: DataFrame, compared: DataFrame | None, turn: int,
-                similarity: int) -> DataFrame:
-    """Pairs of nodes of one cell and different components that were not compared before.
-
-    In the first pass a cell's smallest set meets the others: where documents have a
-    passage in common and little else, it is the one most like them. Later passes take
-    several in a random order that all cells share, so that cells with the same nodes ask
-    for the same pairs. Of these, each node is compared with those it shares most cells
-    with, which are likely the most similar; the others have their turn in later passes.
-    """
+def _candidates(cells: DataFrame, labels: DataFrame, turn: int, similarity: int) -> DataFrame:
+    """Pairs of nodes of one cell and different components. In the first pass a cell's
+    smallest set meets the others: where documents have a passage in common and little
+    else, it is the one most like them. Later passes take several in a random order that
+    all cells share, so that cells with the same nodes ask for the same pairs."""
     placed = cells.join(labels, "node")
     node = F.struct("size", "node", "component")
     if turn == 0:
         heads = F.array(F.min(node))
     else:
-        heads = F.array(*[F.min_by(node, F.xxhash64(F.lit(turn * COMPARED + k), "node")) for k in range(COMPARED)])
+        heads = F.array(*[F.min_by(node, F.xxhash64(F.lit(turn * COMPARED + k), "node"))
+                          for k in range(COMPARED)])
     open_cells = settled(placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                     heads.alias("heads")).where("low < high").select("cell", "heads"))
     low, high = F.least("size", "head.size"), F.greatest("size", "head.size")
-    pairs = (placed.join(open_cells, "cell").select("node", "size", "component", F.explode("heads").alias("head"))
-             .where((F.col("component") != F.col("head.component")) & (100 * low >= similarity * high))
-             .groupBy("node", F.least("node", "head.node").alias("one"), F.greatest("node", "head.node").alias("two"))
-             .agg(F.count(F.lit(1)).alias("shared")))
-    if compared is not None:
-        pairs = pairs.join(compared, ["one", "two"], "left_anti")
-    likely = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("shared"), "one", "two"))
-    return pairs.withColumn("place", likely).where(F.col("place") <= BEST).select("one", "two").distinct()
+    return (placed.join(open_cells, "cell").select("node", "size", "component", F.explode("heads").alias("head"))
+            .where((F.col("component") != F.col("head.component")) & (100 * low >= similarity * high))
+            .select(F.least("node", "head.node").alias("one"), F.greatest("node", "head.node").alias("two")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -213,7 +203,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     sets = stored(_sets(docs, nodes.join(labels, "node", "left_semi")), "sets")
     compared, turn = None, 0
     while True:
-        pairs = settled(_candidates(cells, labels, compared, turn, similarity))
+        pairs = _candidates(cells, labels, turn, similarity)
+        if compared is not None:
+            pairs = pairs.join(compared, ["one", "two"], "left_anti")
+        pairs = settled(pairs)
         links = settled(_linked(pairs, sets, similarity))
         if turn > 0 and links.isEmpty():
             break
