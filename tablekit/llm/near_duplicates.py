@@ -5,10 +5,11 @@ collections of keys, and every pair of a left and a right key names a table cell
 gives the cells of many independent tables for about the square root of their hashes.
 Documents that share a cell are compared on their full sets.
 
-A cell of many documents is never expanded into pairs. Its documents are compared with
-a few of their number; what is linked becomes one component, and cells whose documents
-still lie in different components are looked at again with other ones, until a pass
-links nothing more.
+A cell of many documents is never expanded into pairs. Its documents are first compared
+with the one that shares most cells with others, which is likely the text that the rest
+were copied from. What is linked becomes one component. In cells whose documents still
+lie in different components, one of each component is then compared with a few of the
+others, until a pass links nothing more.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.shared import settled, stored
@@ -28,6 +29,7 @@ WIDTH = 5  # words in a run
 KEYS = 16  # in each of the two collections
 HASHES = 3  # in a key
 COMPARED = 4  # documents of a cell that its others are compared with in one pass
+COUNTS = 256  # parts of the hash range, for each of which a set's runs are counted
 SIMILARITY = 75  # least percentage of common runs among all runs of two documents
 
 _NO_ID = (1 << 63) - 1  # stands for a missing doc_id and sorts last
@@ -88,24 +90,58 @@ def sketches(docs: DataFrame) -> DataFrame:
         run, "doc_id long, text_hash long, n_shingles long, a long, b long, left array<long>, right array<long>")
 
 
+def _counts(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many runs of each set lie in each part of the hash range, as bytes; 255 stands
+    for that many or more."""
+    rows = len(bounds) - 1
+    part = (runs >> np.uint64(56)).astype(np.int64) + np.repeat(np.arange(rows) * COUNTS, np.diff(bounds))
+    return np.minimum(np.bincount(part, minlength=rows * COUNTS), 255).astype(np.uint8)
+
+
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and its full set as binary ``runs``, read from one document that has it."""
+    """``node``, its full set as binary ``runs`` and their ``counts``, read from one
+    document that has it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in row_slices(batch.column("text")):
                 runs, bounds = text_sets(batch.column("text").slice(first, last - first))
+                places = np.arange(last - first + 1) * COUNTS
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(first, last - first), pa.Array.from_buffers(
-                        pa.binary(), last - first, [None, pa.py_buffer((bounds * 8).astype(np.int32)),
-                                                    pa.py_buffer(runs)])], names=["node", "runs"])
+                    [batch.column("node").slice(first, last - first),
+                     *(pa.Array.from_buffers(pa.binary(), last - first,
+                                             [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+                       for ends, values in ((bounds * 8, runs), (places, _counts(runs, bounds))))],
+                    names=["node", "runs", "counts"])
 
     texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     return texts.join(nodes.select("id", "text_hash", "node"), ["id", "text_hash"]).select("node", "text") \
-        .mapInArrow(run, "node long, runs binary").dropDuplicates(["node"])
+        .mapInArrow(run, "node long, runs binary, counts binary").dropDuplicates(["node"])
+
+
+def may_be_linked(x: np.ndarray, y: np.ndarray, similarity: int) -> np.ndarray:
+    """Whether sets with the counts ``x`` and ``y``, a row for each pair, can overlap
+    enough: they have no more runs in common than the smaller counts add up to."""
+    common = np.minimum(x, y)
+    most, total = common.sum(axis=1, dtype=np.int64), x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64)
+    return (100 * most >= similarity * (total - most)) | (x == 255).any(axis=1) | (y == 255).any(axis=1)
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """The pairs ``one, two`` with that column of both as ``x`` and ``y``."""
+    return (pairs.join(sets.select(F.col("node").alias("one"), F.col(column).alias("x")), "one")
+            .join(sets.select(F.col("node").alias("two"), F.col(column).alias("y")), "two")
+            .select("one", "two", "x", "y"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Those of the pairs ``one, two`` whose full sets overlap enough."""
+    """Those of the pairs ``one, two`` whose full sets overlap enough. The sets are only
+    fetched for pairs whose counts leave that open."""
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(side).to_pylist()), np.uint8).reshape(-1, COUNTS)
+                    for side in ("x", "y"))
+            yield batch.select(["one", "two"]).filter(pa.array(may_be_linked(x, y, similarity)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = np.zeros(len(batch), dtype=bool)
@@ -116,9 +152,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
                 kept[at] = 100 * common >= similarity * (len(x) + len(y) - common)
             yield batch.select(["one", "two"]).filter(pa.array(kept))
 
-    return (pairs.join(sets.select(F.col("node").alias("one"), F.col("runs").alias("x")), "one")
-            .join(sets.select(F.col("node").alias("two"), F.col("runs").alias("y")), "two")
-            .select("one", "two", "x", "y").mapInArrow(run, "one long, two long"))
+    left = _with_both(pairs, sets, "counts").mapInArrow(possible, "one long, two long")
+    return _with_both(left, sets, "runs").mapInArrow(run, "one long, two long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -161,23 +196,23 @@ def _cells(nodes: DataFrame) -> DataFrame:
 
 
 def _candidates(cells: DataFrame, labels: DataFrame, turn: int, similarity: int) -> DataFrame:
-    """Pairs of nodes of one cell and different components. In the first pass a cell's
-    smallest set meets the others: where documents have a passage in common and little
-    else, it is the one most like them. Later passes take several in a random order that
-    all cells share, so that cells with the same nodes ask for the same pairs."""
-    placed = cells.join(labels, "node")
-    node = F.struct("size", "node", "component")
+    """Pairs of nodes of one cell and different components. In the first pass each node
+    meets that of its cell with the most ``company``. Later passes take one node of each
+    component, and let it meet several of the others, in an order of the cell's own: nodes
+    that share many cells then meet in some of them."""
+    order = -F.col("company") if turn == 0 else F.xxhash64(F.lit(turn), "cell", "node")
+    members = (cells.join(labels, "node").groupBy("cell", "component")
+               .agg(F.min(F.struct(order.alias("place"), "node", "size", "component")).alias("member")))
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("member"))
+    heads = (members.withColumn("at", place).where(F.col("at") <= COMPARED)
+             .groupBy("cell").agg(F.sort_array(F.collect_list("member")).alias("heads")).where(F.size("heads") > 1))
     if turn == 0:
-        heads = F.array(F.min(node))
-    else:
-        heads = F.array(*[F.min_by(node, F.xxhash64(F.lit(turn * COMPARED + k), "node"))
-                          for k in range(COMPARED)])
-    open_cells = settled(placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                    heads.alias("heads")).where("low < high").select("cell", "heads"))
-    low, high = F.least("size", "head.size"), F.greatest("size", "head.size")
-    return (placed.join(open_cells, "cell").select("node", "size", "component", F.explode("heads").alias("head"))
-            .where((F.col("component") != F.col("head.component")) & (100 * low >= similarity * high))
-            .select(F.least("node", "head.node").alias("one"), F.greatest("node", "head.node").alias("two")).distinct())
+        heads = heads.withColumn("heads", F.slice("heads", 1, 1))
+    low, high = F.least("member.size", "head.size"), F.greatest("member.size", "head.size")
+    return (members.join(stored(heads, "heads"), "cell").select("member", F.explode("heads").alias("head"))
+            .where((F.col("member.component") != F.col("head.component")) & (100 * low >= similarity * high))
+            .select(F.least("member.node", "head.node").alias("one"), F.greatest("member.node", "head.node").alias("two"))
+            .distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -197,9 +232,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
                          F.first("left").alias("left"), F.first("right").alias("right"))
                     .withColumn("node", F.monotonically_increasing_id()))
     cells = stored(_cells(nodes), "cells")
-    many = cells.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    cells = stored(cells.join(settled(many.select("cell")), "cell"), "shared-cells")
-    labels = settled(cells.select("node").distinct().withColumn("component", F.col("node")))
+    many = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    cells = stored(cells.join(settled(many), "cell"), "shared-cells")
+    labels = settled(cells.groupBy("node").agg(F.sum("n").alias("company")).withColumn("component", F.col("node")))
     sets = stored(_sets(docs, nodes.join(labels, "node", "left_semi")), "sets")
     compared, turn = None, 0
     while True:

@@ -309,3 +309,18 @@ def test_templates_merge_what_is_alike(spark):
     rows = [("h.net", f"/{s}/{i}/p{i % 7}", bad) for s, bad in (("a", 1), ("c", 0), ("d", None)) for i in range(40)]
     kinds = url_templates.templates(spark.createDataFrame(rows, "host string, path string, bad int"))
     assert {tuple(r.segments) for r in url_templates.rejected_kinds(kinds).collect()} == {("a", "*", "p*")}
+
+
+def test_counts_of_runs_rule_out_no_link():
+    draw = np.random.default_rng(5)
+    for size in (1, 3, 40, 400, 90_000):
+        one = np.unique(draw.integers(0, 1 << 64, size, dtype=np.uint64))
+        for other in (0, size // 8, size // 7, size // 4):
+            two = np.unique(np.concatenate([one[other:], draw.integers(0, 1 << 64, other, dtype=np.uint64)]))
+            common = len(np.intersect1d(one, two))
+            x, y = (near_duplicates._counts(runs, np.array([0, len(runs)])).reshape(1, -1) for runs in (one, two))
+            if 100 * common >= 75 * (len(one) + len(two) - common):
+                assert near_duplicates.may_be_linked(x, y, 75).all()
+    few = [near_duplicates._counts(draw.integers(0, 1 << 64, 50, dtype=np.uint64), np.array([0, 50])).reshape(1, -1)
+           for _ in range(2)]
+    assert not near_duplicates.may_be_linked(*few, 75).any()
