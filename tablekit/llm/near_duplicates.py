@@ -160,9 +160,10 @@ def components(links: DataFrame) -> DataFrame:
     """``node, component`` for all nodes in ``links`` (``one, two``): two nodes have the
     same component if links lead from one to the other.
 
-    Each pass joins every node to that neighbour, or itself, which comes first in a
-    random order, and goes on with the links between what was joined. Passes grow with
-    the logarithm of the nodes, not with the length of chains.
+    Each pass joins every node to that neighbour, or itself, which comes first in an
+    order, and goes on with the links between what was joined. The first order is by
+    number of links, so that nodes around a common one are joined at once. The others are
+    random: passes grow with the logarithm of the nodes, not with the length of chains.
     """
     def both_ways(edges: DataFrame) -> DataFrame:
         return edges.select("one", "two").union(edges.select(F.col("two").alias("one"), F.col("one").alias("two")))
@@ -172,9 +173,15 @@ def components(links: DataFrame) -> DataFrame:
                      .withColumn("component", F.col("node")))
     turn = 0
     while not edges.isEmpty():
-        first = F.xxhash64(F.lit(turn), "two"), F.xxhash64(F.lit(turn), "one")
-        chosen = settled(edges.groupBy("one").agg(F.min(first[0]).alias("h"), F.min_by("two", first[0]).alias("to"))
-                         .where(F.col("h") < first[1]).select("one", "to"))
+        if turn == 0:
+            near, own = edges.join(edges.groupBy("two").agg(F.count(F.lit(1)).alias("n")), "two"), F.count(F.lit(1))
+        else:
+            near, own = edges.withColumn("n", F.lit(0)), F.first(F.lit(0))
+        other = F.struct((-F.col("n")).cast("long").alias("n"), F.xxhash64(F.lit(turn), "two").alias("h"))
+        itself = F.struct((-F.col("own")).cast("long").alias("n"), F.xxhash64(F.lit(turn), "one").alias("h"))
+        chosen = settled(near.groupBy("one").agg(F.min(other).alias("least"), F.min_by("two", other).alias("to"),
+                                                 own.alias("own"))
+                         .where(F.col("least") < itself).select("one", "to"))
         renamed = chosen.withColumnRenamed("one", "component")
         labels = settled(labels.join(renamed, "component", "left")
                          .select("node", F.coalesce("to", "component").alias("component")))
@@ -203,6 +210,7 @@ def _candidates(cells: DataFrame, labels: DataFrame, turn: int, similarity: int)
     order = -F.col("company") if turn == 0 else F.xxhash64(F.lit(turn), "cell", "node")
     members = (cells.join(labels, "node").groupBy("cell", "component")
                .agg(F.min(F.struct(order.alias("place"), "node", "size", "component")).alias("member")))
+    members = stored(members.select("cell", "member"), "members")
     place = F.row_number().over(Window.partitionBy("cell").orderBy("member"))
     heads = (members.withColumn("at", place).where(F.col("at") <= COMPARED)
              .groupBy("cell").agg(F.sort_array(F.collect_list("member")).alias("heads")).where(F.size("heads") > 1))
