@@ -5,11 +5,13 @@ collections of keys, and every pair of a left and a right key names a table cell
 gives the cells of many independent tables for about the square root of their hashes.
 Documents that share a cell are compared on their full sets.
 
-A cell of many documents is never expanded into pairs. Its documents are first compared
+A cell of many documents is never expanded into pairs. Its documents are only compared
 with the one that shares most cells with others, which is likely the text that the rest
-were copied from. What is linked becomes one component. In cells whose documents still
-lie in different components, one of each component is then compared with a few of the
-others, until a pass links nothing more.
+were copied from. What is linked becomes one component.
+
+Links that this leaves out are then found exactly. Two sets can only overlap enough if
+they have a run in common among the rarest of each, and if from that run on either has
+enough runs left. All documents of different components for which this holds are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.shared import settled, stored
@@ -28,7 +30,6 @@ from tablekit.sources.tables import read_input
 WIDTH = 5  # words in a run
 KEYS = 16  # in each of the two collections
 HASHES = 3  # in a key
-COMPARED = 4  # documents of a cell that its others are compared with in one pass
 COUNTS = 256  # parts of the hash range, for each of which a set's runs are counted
 SIMILARITY = 75  # least percentage of common runs among all runs of two documents
 
@@ -202,25 +203,71 @@ def _cells(nodes: DataFrame) -> DataFrame:
             .select(F.xxhash64("key", "other").alias("cell"), "node", "size"))
 
 
-def _candidates(cells: DataFrame, labels: DataFrame, turn: int, similarity: int) -> DataFrame:
-    """Pairs of nodes of one cell and different components. In the first pass each node
-    meets that of its cell with the most ``company``. Later passes take one node of each
-    component, and let it meet several of the others, in an order of the cell's own: nodes
-    that share many cells then meet in some of them."""
-    order = -F.col("company") if turn == 0 else F.xxhash64(F.lit(turn), "cell", "node")
-    members = (cells.join(labels, "node").groupBy("cell", "component")
-               .agg(F.min(F.struct(order.alias("place"), "node", "size", "component")).alias("member")))
-    members = stored(members.select("cell", "member"), "members")
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("member"))
-    heads = (members.withColumn("at", place).where(F.col("at") <= COMPARED)
-             .groupBy("cell").agg(F.sort_array(F.collect_list("member")).alias("heads")).where(F.size("heads") > 1))
-    if turn == 0:
-        heads = heads.withColumn("heads", F.slice("heads", 1, 1))
-    low, high = F.least("member.size", "head.size"), F.greatest("member.size", "head.size")
-    return (members.join(stored(heads, "heads"), "cell").select("member", F.explode("heads").alias("head"))
-            .where((F.col("member.component") != F.col("head.component")) & (100 * low >= similarity * high))
-            .select(F.least("member.node", "head.node").alias("one"), F.greatest("member.node", "head.node").alias("two"))
-            .distinct())
+def _likely_pairs(cells: DataFrame, labels: DataFrame, similarity: int) -> DataFrame:
+    """Each node of a cell with that of the cell which has the most ``company``."""
+    members = stored(cells.join(labels, "node").select("cell", "node", "size", "company"), "members")
+    heads = members.groupBy("cell").agg(F.min(F.struct((-F.col("company")).alias("place"), "node", "size")).alias("head"))
+    low, high = F.least("size", "head.size"), F.greatest("size", "head.size")
+    return (members.join(stored(heads, "heads"), "cell")
+            .where((F.col("node") != F.col("head.node")) & (100 * low >= similarity * high))
+            .select(F.least("node", "head.node").alias("one"), F.greatest("node", "head.node").alias("two")).distinct())
+
+
+def _rarest_runs(sets: DataFrame, similarity: int) -> DataFrame:
+    """``run, node, size, rest``: those runs of each set, rarest first, one of which it has
+    in common with any set that it is linked with. ``rest`` counts the runs from there on
+    that other sets have too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, runs in zip(batch.column("node").to_pylist(), batch.column("runs")):
+                runs = np.frombuffer(runs.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), node)),
+                                                  pa.array(np.full(len(runs), len(runs)))], names=["run", "node", "size"])
+
+    runs = sets.select("node", "runs").mapInArrow(run, "run long, node long, size long")
+    shared = settled(runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    # Runs that no other set has come first in the order and need not be kept.
+    ordered = (runs.join(shared, "run").groupBy("node", "size")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs")))
+    return (ordered.where(100 * F.size("runs") >= similarity * F.col("size"))
+            .select("node", "size", F.size("runs").alias("all"), F.posexplode("runs").alias("at", "run"))
+            .select("run.run", "node", "size", (F.col("all") - F.col("at")).alias("rest"))
+            .where(100 * F.col("rest") >= similarity * F.col("size")))
+
+
+def _open_pairs(rarest: DataFrame, labels: DataFrame, similarity: int, all_pairs: bool) -> DataFrame:
+    """Pairs of nodes of different components that can be linked by what ``rarest`` tells:
+    all of them, or only those with the smallest set that has a run.
+
+    Documents around one passage are linked with the smallest of them if with any, so
+    after those pairs few are left.
+    """
+    known = rarest.join(labels.select("node", "component"), "node")
+    parts = known.groupBy("run", "component").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("size", "node", "rest")).alias("least"))
+    mixed_runs = settled(parts.groupBy("run").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", "n").alias("main"),
+                                                  F.min(F.struct("least.*", "component")).alias("least"))
+                         .where("parts > 1").drop("parts"))
+    members = stored(known.join(mixed_runs, "run").select("run", "node", "size", "rest", "component", "main", "least"), "members")
+    one = members.select("run", *[F.col(c).alias(f"{c}1") for c in ("node", "size", "rest", "component")], "main", "least")
+    if all_pairs:
+        # Nodes of a run's largest component only meet those of the others.
+        two = members.where("component != main").select("run", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "rest", "component")])
+        pairs = one.join(two, "run").where((F.col("component1") == F.col("main")) | (F.col("node1") < F.col("node2")))
+    else:
+        pairs = one.select("*", *[F.col(f"least.{c}").alias(f"{c}2") for c in ("node", "size", "rest", "component")])
+    low, high = F.least("size1", "size2"), F.greatest("size1", "size2")
+    enough = similarity * (low + high) <= (100 + similarity) * F.least("rest1", "rest2")
+    return (pairs.where((F.col("component1") != F.col("component2")) & (100 * low >= similarity * high) & enough)
+            .select(F.least("node1", "node2").alias("one"), F.greatest("node1", "node2").alias("two")).distinct())
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` with one component for all that ``links`` connect."""
+    ends = (links.join(labels.select(F.col("node").alias("one"), F.col("component").alias("c1")), "one")
+            .join(labels.select(F.col("node").alias("two"), F.col("component").alias("c2")), "two"))
+    joined = components(ends.select(F.col("c1").alias("one"), F.col("c2").alias("two")))
+    return settled(labels.join(joined.select(F.col("node").alias("component"), F.col("component").alias("to")), "component", "left")
+                   .select("node", F.coalesce("to", "component").alias("component")))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -244,22 +291,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     cells = stored(cells.join(settled(many), "cell"), "shared-cells")
     labels = settled(cells.groupBy("node").agg(F.sum("n").alias("company")).withColumn("component", F.col("node")))
     sets = stored(_sets(docs, nodes.join(labels, "node", "left_semi")), "sets")
-    compared, turn = None, 0
-    while True:
-        pairs = _candidates(cells, labels, turn, similarity)
-        if compared is not None:
-            pairs = pairs.join(compared, ["one", "two"], "left_anti")
-        pairs = settled(pairs)
-        links = settled(_linked(pairs, sets, similarity))
-        if turn > 0 and links.isEmpty():
-            break
-        compared = pairs if compared is None else compared.union(pairs)
-        joined = components(links.join(labels.withColumnRenamed("node", "one"), "one").drop("one")
-                            .withColumnRenamed("component", "one")
-                            .join(labels.withColumnRenamed("node", "two"), "two").select("one", F.col("component").alias("two")))
-        labels = settled(labels.join(joined.select(F.col("node").alias("component"), F.col("component").alias("to")),
-                                     "component", "left").select("node", F.coalesce("to", "component").alias("component")))
-        turn += 1
+    labels = _joined(labels, settled(_linked(settled(_likely_pairs(cells, labels, similarity)), sets, similarity)))
+    rarest = stored(_rarest_runs(sets, similarity), "rarest-runs")
+    for all_pairs in (False, True):
+        pairs = settled(_open_pairs(rarest, labels, similarity, all_pairs))
+        labels = _joined(labels, settled(_linked(pairs, sets, similarity)))
 
     placed = nodes.select("node", "a", "b", "n_shingles", "id", "text_hash").join(labels, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))

@@ -141,6 +141,16 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_among_many_texts_around_one_passage(spark):
+    # Made-up texts: any two have 84 of 116 runs in common, the two of a pair 87 of 113.
+    passage, rows = " ".join(f"form{i}" for i in range(88)), []
+    for i in range(3000):
+        start = f"pair{i // 2}" if i < 60 else f"own{i}"
+        rows.append((i, " ".join([passage, *(f"{start}w{k}" for k in range(3)), *(f"own{i}x{k}" for k in range(13))])))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 if i < 60 else i for i in range(3000)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).selectExpr("id as one", "id + 1 as two").union(spark.createDataFrame([(99, 98)], "one long, two long"))
     found = near_duplicates.components(links).collect()
