@@ -22,9 +22,10 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share. Those of which no word
-    is left go; ``n_chars`` counts what remains."""
-    left = line_dedup.drop_shared_lines(docs).where(F.col("text").rlike(source_mix.WORD))
+    """Documents without the lines that ten or more different texts share. Those of which no
+    word is left go; ``n_chars`` counts what remains. Copies of a text count once: they are
+    left to the next stage, which keeps one of them."""
+    left = line_dedup.drop_shared_lines(docs, copies_as_one=True).where(F.col("text").rlike(source_mix.WORD))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

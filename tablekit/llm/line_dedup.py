@@ -31,7 +31,8 @@ def _marks(places: Column) -> Column:
                                                             F.array(F.lit(True)))))
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1,
+                      copies_as_one: bool = False) -> DataFrame:
     """Remove every line whose key occurs in at least ``min_documents`` documents.
 
     A text is split at line feeds; a line's key is the line without white space at its
@@ -39,7 +40,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     as that of an empty line, are never shared. Returns all columns of ``docs`` with the
     remaining lines as ``text``, ``n_lines`` (before) and ``n_dropped``; columns of these
     names give way. A null text is one empty line. Rows with one ``doc_id`` count as one
-    document, and rows without any as one more.
+    document, and rows without any as one more. With ``copies_as_one``, all rows of equal
+    text count as one document instead, so that copies do not make each other's lines shared.
 
     Only hashes and positions of lines are shuffled to find the shared ones; the texts
     move once, when the positions to drop meet their documents.
@@ -51,7 +53,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
              .select("doc_id", "text_hash", "at", F.btrim("line", F.lit(SPACES)).alias("key"))
              .where(F.char_length("key") >= min_chars)
              .select("doc_id", "text_hash", "at", _hashes(small_letters(F.col("key"))).alias("h")))
-    shared = settled(lines.select("h", "doc_id").distinct().groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+    shared = settled(lines.select("h", "text_hash" if copies_as_one else "doc_id").distinct().groupBy("h").agg(F.count(F.lit(1)).alias("n"))
                      .where(F.col("n") >= min_documents).select("h"))
     # ``shared`` is stored, so both sides are dealt anew and a line that most documents have is split.
     drops = (lines.join(shared, "h").groupBy("doc_id", "text_hash")

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablekit.llm import (chat_format, line_dedup, near_duplicates, neighbours, packing, quality_ledger, source_mix,
                           token_files, url_templates, warc)
 from tablekit.llm.shared import new_folder
@@ -120,6 +121,13 @@ def test_lines_of_many_documents_go(docs, empty):
     assert line_dedup.drop_shared_lines(empty).count() == 0
 
 
+def test_one_of_many_copies_is_left(spark):
+    rows = [(i, "one two three\nfour five six") for i in range(12)] + [(20 + i, f"menu\ntext number{i}") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_shared_lines(spark, docs, ""), "")
+    assert {tuple(r) for r in left.collect()} == {rows[0]} | {(20 + i, f"text number{i}") for i in range(10)}
+
+
 def test_near_duplicates_equal_brute_force(docs, empty):
     rows, sets = made_up_documents(), []
     for _, text, _ in rows:
