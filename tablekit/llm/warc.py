@@ -129,7 +129,9 @@ def records_of(stream) -> Iterator[dict]:
             head, _, payload = block.partition(b"\r\n\r\n")
             told = [x.partition(b":")[2] for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:")]
             if record["record_type"] == "response":
-                record |= {"payload": payload, "payload_bytes": len(payload)}
+                # The digest is that of the bytes read, so damage shows.
+                digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                record |= {"payload": payload, "payload_bytes": len(payload), "payload_digest": f"sha1:{digest}"}
             elif told:
                 record["payload_bytes"] = int(told[0])
         elif one.get("content-type") == "application/warc-fields":

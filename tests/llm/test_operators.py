@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import collections
 import hashlib
+import io
 import os
 import random
 import re
@@ -275,6 +276,13 @@ def test_token_files_hold_all_documents_in_order(spark, docs, empty, vocabularie
     assert token_files.read_files(token_files.write_files(token_files.tokenized(empty, path), new_folder(spark, "test"))).count() == 0
 
 
+def test_digest_is_that_of_the_payload_read():
+    # The payload is deliberately another than the one that the header's digest was made of.
+    written = b"".join(warc._capture("x", 1, "http://a.org/", b"damaged", hashlib.sha1(b"correct").hexdigest(), None))
+    response = next(r for r in warc.records_of(io.BytesIO(written)) if r["record_type"] == "response")
+    assert response["payload_digest"] == "sha1:" + base64.b32encode(hashlib.sha1(b"damaged").digest()).decode()
+
+
 def test_archives_read_back(spark):
     rows = [(3, "http://a.b/c\r\nX: y", "same"), (1, "https://a.b", "same"), (2, None, None), (4, "x", ""), (5, "http://é/", "é"),
             (5, "http://é/", "é"), (None, "http://n/", "same")]
