@@ -1,8 +1,8 @@
 """Judging URLs by rules and, where no rule fits, by what is known of similar paths.
 
-The paths of a host form a tree of segments. Segments that vary freely, and branches
-whose labelled URLs are alike, become wildcards, so each URL belongs to one template
-such as ``/*/archive/*``. A template whose labelled URLs are almost all bad is rejected.
+The paths of a host form a tree of segments. Identifiers, and branches whose labelled
+URLs are alike, become wildcards, so each URL belongs to one template such as
+``/?/archive/*``. A template whose labelled URLs are almost all bad is rejected.
 """
 
 from __future__ import annotations
@@ -53,10 +53,11 @@ def templates(urls: DataFrame, depth: int = 6, fanout: int = 100, least_labels:
     """The template of each kind of path, from ``host, path, bad`` (1, 0 or null: unknown).
 
     Returns ``host, segments, template, labelled, bad``, where ``segments`` is what
-    ``path_segments`` makes of a path. Level by level, a segment becomes ``*`` if its
-    place has more than ``fanout`` different ones, or if the share of bad URLs below it
-    does not differ from that of its siblings by a two-sided test at ``z``, given
-    ``least_labels`` labelled URLs on either side. Branches nobody has labelled stay.
+    ``path_segments`` makes of a path. Level by level, a segment becomes ``?``, which no
+    path contains, if the share of bad URLs below it does not differ from that of its
+    siblings by a two-sided test at ``z``, given ``least_labels`` labelled URLs on either
+    side. One is enough if its place has more than ``fanout`` different segments. Branches
+    nobody has labelled stay, so labels of their siblings never reject them.
 
     Only counts per kind of path are worked on, never single URLs.
     """
@@ -73,12 +74,13 @@ def templates(urls: DataFrame, depth: int = 6, fanout: int = 100, least_labels:
         others_n, others_k = F.col("all_n") - F.col("n"), F.col("all_k") - F.col("k")
         pooled = F.col("all_k") / F.col("all_n")
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / others_n))
-        told = (F.col("n") >= least_labels) & (others_n >= least_labels)
+        least = F.when(F.col("wide") > fanout, 1).otherwise(least_labels)
+        told = (F.col("n") >= least) & (others_n >= least)
         alike = F.when(told, F.abs(F.col("k") / F.col("n") - others_k / others_n) <= z * error).otherwise(False)
-        merged = (branches.join(siblings, ["host", "parent"]).where((F.col("wide") > fanout) | alike)
+        merged = (branches.join(siblings, ["host", "parent"]).where(alike)
                   .select("host", "parent", "segment", F.lit(True).alias("merge")))
         known = kinds.withColumn("parent", parent).withColumn("segment", F.try_element_at("template", F.lit(level)))
-        general = F.concat("parent", F.array(F.lit("*")), F.slice("template", F.lit(level + 1), F.size("template")))
+        general = F.concat("parent", F.array(F.lit("?")), F.slice("template", F.lit(level + 1), F.size("template")))
         kinds = settled(known.join(merged, ["host", "parent", "segment"], "left")
                         .withColumn("template", F.when(F.col("merge"), general).otherwise(F.col("template")))
                         .select("host", "segments", "template", "labelled", "bad"))

@@ -337,6 +337,13 @@ def test_templates_merge_what_is_alike(spark):
     assert {tuple(r.segments) for r in url_templates.rejected_kinds(kinds).collect()} == {("a", "*", "p*")}
 
 
+def test_labels_do_not_reject_unlabelled_siblings(spark):
+    rows = [(f"http://h.net/{s}/{i}",) for s in ("es", "fr") for i in range(30)]
+    rows += [(f"http://h.net/topic-{chr(97 + i // 26)}{chr(97 + i % 26)}/1",) for i in range(150)] + [("http://h.net/123/1",)]
+    found = url_templates.judge(spark.createDataFrame(rows, "url string")).groupBy("rule", "verdict").count().collect()
+    assert {tuple(r) for r in found} == {("net/es/", "block", 30), ("net/fr/", "block", 30), (None, "allow", 151)}
+
+
 def test_counts_of_runs_rule_out_no_link():
     draw = np.random.default_rng(5)
     for size in (1, 3, 40, 400, 90_000):
