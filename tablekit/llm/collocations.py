@@ -4,13 +4,18 @@ Texts are dealt to shards. Each shard indexes its words in both reading directio
 (suffixes sorted by their first words, and the Burrows-Wheeler transform of word ids). A
 phrase is an interval of either index; extending it by a word on one side finds the
 narrower interval in both, for all phrases of one length at once. So a shard lists all its
-phrases up to a length with their counts, and Spark adds up the shards.
+phrases up to a length with their counts.
+
+To add up the shards, every phrase has a part, told by a hash. A shard packs the phrases of
+a part into one row, so few rows are shuffled; and as it names a phrase only once, parts are
+alike in size however common a phrase is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.shared import settled
-from tablekit.llm.words import row_slices, text_buffer
+from tablekit.llm.words import mixed, row_slices, text_buffer
 from tablekit.operators.ordered import top_n_per_group
 from tablekit.sources.tables import read_input
 
-SHARD_WORDS = 1 << 21  # words indexed together
-ROWS = 1 << 18  # phrases handed to Spark at once
-COUNTS = "lang string, phrase string, count long"
+SHARD_WORDS = 3 << 19  # words indexed together
+PART_BYTES = 16 << 20  # bytes of text for each part of the phrases
+PACKED = "lang string, part int, phrases string, counts binary"
 
 _SPACE = np.isin(np.arange(256), [0x20, 0x09])
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])  # ends a piece of text
@@ -120,30 +125,58 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, new, row
 
 
-def _shard_counts(shard: list[tuple], longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases of a shard, and of all its words under an empty phrase. Words
-    of different languages are different words."""
+def _shard_counts(shard: list[tuple], longest: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Counts of all phrases of a shard, and of all its words under an empty phrase, packed
+    by language and part. Words of different languages are different words."""
     words = pa.chunked_array([x[0] for x in shard]).combine_chunks().dictionary_encode()
     langs = pa.chunked_array([x[2] for x in shard]).combine_chunks().dictionary_encode()
     new = np.concatenate([x[1] for x in shard])
-    both = words.indices.to_numpy().astype(np.int64) * len(langs.dictionary) + langs.indices.to_numpy()
-    known, number = np.unique(both, return_inverse=True)
+    shard.clear()
+    texts, number, lang_number = words.dictionary, words.indices.to_numpy(), langs.indices.to_numpy()
+    totals = np.bincount(lang_number)
+    hashes = np.fromiter(map(crc32, texts.cast(pa.large_binary()).to_pylist()), np.uint64, len(texts))
+    known, number = np.unique(number.astype(np.int64) * len(totals) + lang_number, return_inverse=True)
     ids = np.zeros(len(new) + np.count_nonzero(new) + 1, dtype=np.int32)
     ids[np.arange(len(new)) + np.cumsum(new)] = number + 1
-    word_of, lang_of = np.divmod(known, len(langs.dictionary))
-
-    def rows(numbers: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([langs.dictionary.take(pa.array(numbers)).cast(pa.string()), phrases.cast(pa.string()),
-                                pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
-
-    totals = np.bincount(langs.indices.to_numpy())
-    yield rows(np.arange(len(totals)), pa.repeat("", len(totals)), totals)
+    word_of, lang_of = np.divmod(known, len(totals))
+
+    def packed(lang: np.ndarray, part: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        key = lang * parts + part
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        bounds = np.append(first, len(key))
+        lists = pa.LargeListArray.from_arrays(pa.array(bounds), phrases.take(pa.array(order)))
+        numbers = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(8 * bounds), pa.py_buffer(counts[order])])
+        return pa.record_batch([langs.dictionary.take(pa.array(key[first] // parts)).cast(pa.string()),
+                                pa.array((key[first] % parts).astype(np.int32)),
+                                pc.binary_join(lists, pa.scalar("\n", pa.large_string())).cast(pa.string()), numbers.cast(pa.binary())],
+                               ["lang", "part", "phrases", "counts"])
+
+    yield packed(np.arange(len(totals)), np.zeros(len(totals), np.int64), pa.repeat(pa.scalar("", pa.large_string()), len(totals)), totals)
     for found in phrases_of(ids, longest):
-        for at in range(0, len(found.sizes), ROWS):
-            some = [w[at:at + ROWS] - 1 for w in found.words]
-            texts = [words.dictionary.take(pa.array(word_of[w])) for w in some]
-            joined = pc.binary_join_element_wise(*texts, pa.scalar(" ", pa.large_string()))
-            yield rows(lang_of[some[0]], joined, found.sizes[at:at + ROWS])
+        if len(found.sizes):
+            chosen = [word_of[w - 1] for w in found.words]
+            part = np.zeros(len(found.sizes), dtype=np.uint64)
+            for word in chosen:
+                part = mixed(part + hashes[word])
+            joined = pc.binary_join_element_wise(*(texts.take(pa.array(w)) for w in chosen), pa.scalar(" ", pa.large_string()))
+            yield packed(lang_of[found.words[0] - 1], (part % np.uint64(parts)).astype(np.int64), joined, found.sizes.astype(np.int64))
+
+
+def _added_up(least: int):
+    """Sums the counts of one language's phrases of one part over all shards."""
+    def add(table: pa.Table) -> pa.Table:
+        phrases = pc.split_pattern(table.column("phrases").combine_chunks().cast(pa.large_string()), "\n").flatten().dictionary_encode()
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype=np.int64)
+        totals = np.zeros(len(phrases.dictionary), dtype=np.int64)
+        np.add.at(totals, phrases.indices.to_numpy(), counts)
+        empty = pc.equal(phrases.dictionary, "").to_numpy(zero_copy_only=False)
+        kept = np.flatnonzero((totals >= least) | empty)
+        return pa.table({"lang": pa.repeat(table.column("lang")[0], len(kept)),
+                         "phrase": phrases.dictionary.take(pa.array(kept)).cast(pa.string()), "count": totals[kept]})
+
+    return add
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -155,6 +188,9 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     by spaces and tabs. A null ``lang`` is ``und``; a null text is empty. Rows count as
     often as they are there. Other columns play no part.
     """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held = [], 0
         for batch in batches:
@@ -162,17 +198,16 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
                 words, new, row = _words(batch.column(0).slice(first, last - first))
                 langs = batch.column(1).slice(first, last - first).take(pa.array(row))
                 if held and held + len(words) > SHARD_WORDS:
-                    yield from _shard_counts(shard, longest)
-                    shard, held = [], 0
+                    yield from _shard_counts(shard, longest, parts)
+                    held = 0
                 if len(words):
                     shard.append((words, new, langs))
                     held += len(words)
         if shard:
-            yield from _shard_counts(shard, longest)
+            yield from _shard_counts(shard, longest, parts)
 
-    rows = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(count, COUNTS)
-    return rows.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(
-        (F.col("count") >= least) | (F.col("phrase") == ""))
+    rows = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(count, PACKED)
+    return rows.groupBy("lang", "part").applyInArrow(_added_up(least), "lang string, phrase string, count long")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50) -> DataFrame:

@@ -68,7 +68,7 @@ INSIDE = [
     '<footer class="entry-meta" data-other>WORDS LINK</footer>', '<div class="ads" data-other>LINK</div>',
 ]
 PARTS = ['<p>TEXT</p>'] * 12 + [
-    '<p>SENTENCE</p>', '<p>SENTENCE</p>', '<p>WORDS.</p>', '<p>TEXT LINK TEXT</p>', '<p>LINK</p>', '<p>SENTENCE &copy; WORDS</p>', '<h2>WORDS</h2>', '<h3>WORDS</h3>', '<blockquote><p>TEXT</p></blockquote>',
+    '<p>SENTENCE</p>', '<p>SENTENCE</p>', '<p>WORDS.</p>', '<p>TEXT LINK TEXT</p>', '<p>WORDS LINK WORDS.</p>', '<p>WORDS LINK</p>', '<p>LINK</p>', '<p>SENTENCE &copy; WORDS</p>', '<h2>WORDS</h2>', '<h3>WORDS</h3>', '<blockquote><p>TEXT</p></blockquote>',
     '<ul><li>SENTENCE</li><li>TEXT</li></ul>', '<ol><li>WORDS</li><li>SENTENCE</li></ol>', '<pre>TEXT</pre>',
     '<figure><figcaption>SENTENCE</figcaption></figure>', '<table><tr><th>WORDS</th><td>WORDS</td></tr></table>', '<div><p>TEXT</p></div>',
     'TEXT', '<section><h2>WORDS</h2><p>TEXT</p></section>', '<dl><dt>WORDS</dt><dd>SENTENCE</dd></dl>']
