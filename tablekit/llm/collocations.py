@@ -28,8 +28,8 @@ from tablekit.llm.words import mixed, row_slices, text_buffer
 from tablekit.operators.ordered import top_n_per_group
 from tablekit.sources.tables import read_input
 
-SHARD_WORDS = 3 << 19  # words indexed together
-PART_BYTES = 16 << 20  # bytes of text for each part of the phrases
+SHARD_WORDS = 1 << 20  # words indexed together
+PART_BYTES = 8 << 20  # bytes of text for each part of the phrases
 PACKED = "lang string, part int, phrases string, counts binary"
 
 _SPACE = np.isin(np.arange(256), [0x20, 0x09])
