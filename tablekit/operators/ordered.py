@@ -18,7 +18,7 @@ the balanced ranges plus a fix-up for the first row of each range.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,27 +77,28 @@ def _materialise(df: DataFrame, bucket_col: str | None = None, buckets: int | No
 
 RANGE_BYTES_KEY = "tablekit.range.bytes"
 DEFAULT_RANGE_BYTES = 256 * 1024 * 1024
-MAX_RANGES = 100_000
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """Size of ``df`` by the optimizer's statistics. A join's estimate is the product of its
+    sides, so the sum of the inputs bounds it; inputs without statistics are counted."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    inputs = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    unknown = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)))
+    if any(size >= unknown for size in inputs):
+        return df.count() * df._jdf.schema().defaultSize()
+    return min(int(str(plan.stats().sizeInBytes())), sum(inputs))
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     """Number of ranges: enough that each holds about ``tablekit.range.bytes``
-    (256 MB by default) by the optimizer's size estimate of ``df``, and never
-    fewer than the shuffle partitions."""
+    (256 MB by default), and never fewer than the shuffle partitions."""
     if partitions:
         return partitions
     spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     target = int(spark.conf.get(RANGE_BYTES_KEY, str(DEFAULT_RANGE_BYTES)))
-    try:
-        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        estimate = 0
-    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)))
-    if estimate >= min(unknown, 2 ** 60):
-        # No real statistics (in-memory or RDD-based input): keep the floor.
-        estimate = 0
-    return max(floor, min(MAX_RANGES, -(-estimate // target)))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-_estimated_bytes(df) // target))
 
 
 def with_row_no(df: DataFrame, order: Sequence[SortKey], name: str = "row_no",
@@ -220,6 +221,42 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
     return exact_quantiles_by(grouped, "_tk_g", "_tk_v", probs, method).drop("_tk_g")
 
 
+def with_running_totals(df: DataFrame, order: Sequence[SortKey], totals: Mapping[str, str]) -> DataFrame:
+    """Add sums over all rows before this one: ``totals`` maps each new column to the
+    column it adds up, where NULL counts as zero.
+
+    ``order`` should be unique: rows that tie on all of it follow in an arbitrary order.
+    Every range adds up its own rows, and the sum of the ranges before it comes from a
+    small table, so the rows of one key may lie in many tasks.
+    """
+    numbered = with_row_no(df, order, name="_tk_at", keep_range=True)
+    before = Window.partitionBy(_PART).orderBy("_tk_at").rowsBetween(Window.unboundedPreceding, -1)
+    inside = numbered.select("*", *[F.sum(c).over(before).alias(f"_tk_in_{name}") for name, c in totals.items()])
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy(_PART).agg(*[F.sum(c).alias(f"_tk_sum_{name}") for name, c in totals.items()]).select(
+        _PART, *[F.sum(f"_tk_sum_{name}").over(earlier).alias(f"_tk_off_{name}") for name in totals])
+    zero = F.lit(0)
+    return inside.join(F.broadcast(offsets), _PART).select(
+        *[F.col(f"`{c}`") for c in df.columns if c not in totals],
+        *[(F.coalesce(f"_tk_in_{name}", zero) + F.coalesce(f"_tk_off_{name}", zero)).alias(name) for name in totals])
+
+
+def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Each different non-NULL ``value`` of each ``group`` with ``n``, its rows, ``below``,
+    the group's rows with a smaller value, and ``total``, the group's rows.
+
+    Rows are counted by value before anything is sorted, and the counts are added up over
+    ranges of values.
+    """
+    counts = (df.where(F.col(value).isNotNull()).groupBy(F.col(group).alias("_tk_g"), F.col(value).alias("_tk_v"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    running = with_running_totals(counts, ["_tk_g", "_tk_v"], {"_tk_below": "n"})
+    groups = running.groupBy(F.col("_tk_g").alias("_tk_group")).agg(F.min("_tk_below").alias("_tk_first"),
+                                                                   F.sum("n").alias("total"))
+    return running.join(groups, F.col("_tk_g").eqNullSafe(F.col("_tk_group"))).select(
+        F.col("_tk_g").alias(group), F.col("_tk_v").alias(value), "n", (F.col("_tk_below") - F.col("_tk_first")).alias("below"), "total")
+
+
 def exact_quantiles_by(df: DataFrame, group: str, value: str, probs: Sequence[float],
                        method: str = "linear") -> DataFrame:
     """Exact quantiles of ``value`` per ``group`` (NULL values ignored), one row
@@ -227,78 +264,95 @@ def exact_quantiles_by(df: DataFrame, group: str, value: str, probs: Sequence[fl
 
     ``linear`` interpolates at position p·(n−1) of the sorted values;
     ``lower`` takes the smallest value whose cumulative share is at least p.
-    All groups are ranked in one distributed pass (``with_row_no`` over
-    ``(group, value)``); only the few rows at the wanted positions are picked
-    out by a join on the row number. No value list is gathered.
+    All groups are ranked in one distributed pass over their different values
+    (see ``ranked_values``), of which the few at the wanted positions are kept.
     """
-    values = df.select(F.col(group).alias("_tk_g"), F.col(value).alias("_tk_v")) \
-        .where(F.col("_tk_v").isNotNull())
-    numbered = with_row_no(values, ["_tk_g", "_tk_v"], name="_tk_i")
-    bounds = numbered.groupBy("_tk_g").agg(F.min("_tk_i").alias("_tk_first"),
-                                           F.count(F.lit(1)).alias("_tk_n"))
-    targets = []
-    for q, p in enumerate(probs):
-        if method == "linear":
-            pos = F.lit(p) * (F.col("_tk_n") - 1)
-            lo, hi = F.floor(pos), F.ceil(pos)
-            frac = pos - lo
-        else:
-            lo = hi = F.greatest(F.ceil(F.lit(p) * F.col("_tk_n")) - 1, F.lit(0))
-            frac = F.lit(0.0)
-        targets.append(F.struct(F.lit(q).alias("q"), (F.col("_tk_first") + lo).cast("long").alias("lo"),
-                                (F.col("_tk_first") + hi).cast("long").alias("hi"),
-                                frac.cast("double").alias("frac")))
-    wanted = bounds.select("_tk_g", F.explode(F.array(*targets)).alias("t")).select("_tk_g", "t.*")
-    positions = (wanted.select("_tk_g", "q", F.col("lo").alias("_tk_i"), F.lit(True).alias("is_lo"))
-                 .unionByName(wanted.select("_tk_g", "q", F.col("hi").alias("_tk_i"), F.lit(False).alias("is_lo"))))
-    # Row numbers are unique, so the position alone picks the row; the group
-    # travels along and may be NULL.
-    # The positions table has a few rows per group; it is not hinted, so the
-    # planner broadcasts it only when its measured size is small.
-    picked = numbered.drop("_tk_g").join(positions, "_tk_i")
-    fracs = wanted.select(F.col("_tk_g").alias("_tk_g2"), F.col("q").alias("_tk_q2"), "frac")
-    per_q = (picked.groupBy("_tk_g", "q").agg(F.max(F.when(F.col("is_lo"), F.col("_tk_v"))).alias("lo_v"),
-                                              F.max(F.when(~F.col("is_lo"), F.col("_tk_v"))).alias("hi_v"))
-             .join(fracs, F.col("_tk_g").eqNullSafe(F.col("_tk_g2")) & (F.col("q") == F.col("_tk_q2")))
-             .drop("_tk_g2", "_tk_q2"))
-    v = F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac") if method == "linear" else F.col("lo_v")
-    out = per_q.groupBy("_tk_g").agg(*[F.max(F.when(F.col("q") == q, v)).alias(f"q{q}")
-                                       for q in range(len(probs))])
-    return out.withColumnRenamed("_tk_g", group)
-
-
-def forward_fill(df: DataFrame, cols: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
-    """Carry each column's last non-NULL value down in ``order``; leading NULLs
-    stay. Works over balanced ranges: each range fills from its own rows, and
-    its first rows take the last value of earlier ranges from a small table."""
-    numbered = with_row_no(df, list(order), name="_tk_ff", keep_range=True)
-    inside = Window.partitionBy(_PART).orderBy("_tk_ff").rowsBetween(Window.unboundedPreceding, 0)
-    filled = numbered.select("*", *[F.last(c, ignorenulls=True).over(inside).alias(f"_tk_in_{i}")
-                                    for i, c in enumerate(cols)])
-    last_per_range = numbered.groupBy(_PART).agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_tk_ff"))).alias(f"_tk_last_{i}")
-        for i, c in enumerate(cols)])
-    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_per_range.select(_PART, *[F.last(f"_tk_last_{i}", ignorenulls=True).over(earlier)
-                                             .alias(f"_tk_carry_{i}") for i in range(len(cols))])
+    def place(p: float, n: Column) -> Column:
+        return F.lit(p) * (n - 1) if method == "linear" else F.greatest(F.ceil(F.lit(p) * n) - 1, F.lit(0))
+
+    def value_at(position: Column) -> Column:
+        here = (F.col("below") <= position) & (position < F.col("below") + F.col("n"))
+        return F.max(F.when(here, F.col("_tk_v")))
+
+    ranked = ranked_values(df.select(F.col(group).alias("_tk_g"), F.col(value).alias("_tk_v")), "_tk_g", "_tk_v")
+    places = [place(p, F.col("total")) for p in probs]
+    found = ranked.groupBy("_tk_g").agg(F.max("total").alias("total"), *[
+        column for q, at in enumerate(places)
+        for column in (value_at(F.floor(at)).alias(f"lo{q}"), value_at(F.ceil(at)).alias(f"hi{q}"))])
+    if method == "linear":
+        results = [F.col(f"lo{q}") + (F.col(f"hi{q}") - F.col(f"lo{q}")) * (at - F.floor(at)) for q, at in enumerate(places)]
+    else:
+        results = [F.col(f"lo{q}") for q in range(len(probs))]
+    return found.select(F.col("_tk_g").alias(group), *[r.alias(f"q{q}") for q, r in enumerate(results)])
+
+
+def with_scores(df: DataFrame, scores: Mapping[str, str], levels: int = 5) -> DataFrame:
+    """Add scores from 1 to ``levels``: ``scores`` maps each new column to the number or
+    date it ranks. A row scores ``1 + floor(levels * w / n)``, where ``w`` of all ``n`` rows
+    with a value have a smaller one, so equal values score equally; NULL scores NULL.
+
+    The values at which a score begins are read off ``ranked_values``; there are
+    ``levels - 1`` for each score, so no rank is joined back to the rows.
+    """
+    def number(c: str) -> Column:
+        return (F.unix_date(c) if df.schema[c].dataType.typeName() == "date" else F.col(c)).cast("double")
+
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(name).alias("name"), number(c).alias("value"))
+                                           for name, c in scores.items()])).alias("x")).select("x.*")
+    starts = {r.name: r[1:] for r in ranked_values(values, "name", "value").groupBy("name").agg(*[
+        F.min(F.when(levels * F.col("below") >= level * F.col("total"), F.col("value"))).alias(f"from_{level}")
+        for level in range(1, levels)]).collect()}
+    return df.select("*", *[
+        F.when(F.col(c).isNotNull(), sum(((number(c) >= F.lit(start)).cast("int") for start in starts.get(name, ()) if start is not None),
+                                         F.lit(1))).cast("int").alias(name)
+        for name, c in scores.items()])
+
+
+def _carried(rows: DataFrame, key: Column, row: str, last: Column, combine) -> DataFrame:
+    """For each range, ``first_key``, the key of its first row, and ``carry``: what the
+    ranges before it know of that key, or NULL if the key begins here. ``last`` is what a
+    range knows of its last key; ``combine`` puts that together over a window of ranges."""
+    edges = rows.groupBy(_PART).agg(F.min_by(F.struct(key.alias("k")), F.col(row)).alias("first_key"),
+                                    F.max_by(F.struct(key.alias("k")), F.col(row)).alias("last_key"), last.alias("last"))
+    same = Window.partitionBy("last_key").orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)
+    known = edges.select(_PART, "first_key", "last_key", combine("last", same).alias("known"))
+    ranges = Window.orderBy(_PART)
+    return known.select(_PART, "first_key", F.when(F.lag("last_key").over(ranges).eqNullSafe(F.col("first_key")),
+                                                   F.lag("known").over(ranges)).alias("carry"))
+
+
+def forward_fill(df: DataFrame, cols: Sequence[str], order: Sequence[SortKey], key: Sequence[str] = ()) -> DataFrame:
+    """Carry each column's last non-NULL value down in ``order``, within the rows of one
+    ``key`` if given; leading NULLs stay. Works over balanced ranges: each range fills from
+    its own rows, and its first rows take the last value of earlier ranges from a small
+    table, so a key may fill many tasks."""
+    numbered = with_row_no(df, [*key, *order], name="_tk_ff", keep_range=True)
+    inside = Window.partitionBy(_PART, *key).orderBy("_tk_ff").rowsBetween(Window.unboundedPreceding, 0)
+    filled = numbered.select("*", *[F.last(c, ignorenulls=True).over(inside).alias(f"_tk_in_{i}") for i, c in enumerate(cols)])
+    own_key = F.struct(F.lit(0).alias("_"), *[F.col(k) for k in key])
+    values = F.struct(*[F.col(f"_tk_in_{i}").alias(f"v{i}") for i in range(len(cols))])
+    carried = _carried(filled, own_key, "_tk_ff", F.max_by(values, F.col("_tk_ff")), lambda last, ranges: F.struct(
+        *[F.last(F.col(last)[f"v{i}"], ignorenulls=True).over(ranges).alias(f"v{i}") for i in range(len(cols))]))
     joined = filled.join(F.broadcast(carried), _PART, "left")
-    return joined.select(*[F.coalesce(F.col(f"_tk_in_{cols.index(c)}"), F.col(f"_tk_carry_{cols.index(c)}"))
-                           .alias(c) if c in cols else F.col(f"`{c}`") for c in df.columns])
+    carry = F.when(F.struct(own_key.alias("k")).eqNullSafe(F.col("first_key")), F.col("carry"))
+    return joined.select(*[F.coalesce(F.col(f"_tk_in_{cols.index(c)}"), carry[f"v{cols.index(c)}"]).alias(c)
+                           if c in cols else F.col(f"`{c}`") for c in df.columns])
 
 
 def sequence_in_group(df: DataFrame, key: Sequence[str], order: Sequence[SortKey],
                       name: str = "seq") -> DataFrame:
-    """Number each key's rows 1, 2, ... in ``order``. Rows are numbered globally
-    over balanced ranges and each key's first number is subtracted, so a key
-    with most of the rows is still spread over many tasks."""
-    numbered = with_row_no(df, [F.col(k) for k in key] + list(order), name="_tk_seq")
-    firsts = numbered.groupBy(*key).agg(F.min("_tk_seq").alias("_tk_first")) \
-        .select(*[F.col(k).alias(f"_tk_k{i}") for i, k in enumerate(key)], "_tk_first")
-    # NULL is a key of its own, so the keys are matched NULL-safely.
-    cond = [F.col(k).eqNullSafe(F.col(f"_tk_k{i}")) for i, k in enumerate(key)]
-    return (numbered.join(firsts, cond, "left")
-            .withColumn(name, F.col("_tk_seq") - F.col("_tk_first") + 1)
-            .drop("_tk_seq", "_tk_first", *[f"_tk_k{i}" for i in range(len(key))]))
+    """Number each key's rows 1, 2, ... in ``order`` (NULL is a key of its own). Rows are
+    numbered over balanced ranges; where a key goes on from the range before, the number of
+    its first row comes from a table with one row per range. Rows are never shuffled by
+    key, so a key with most of the rows is still spread over many tasks."""
+    numbered = with_row_no(df, [*key, *order], name="_tk_seq", keep_range=True)
+    own_key = F.struct(*[F.col(k) for k in key])
+    started = numbered.withColumn("_tk_start", F.min("_tk_seq").over(Window.partitionBy(_PART, *key)))
+    carried = _carried(started, own_key, "_tk_seq", F.max("_tk_start"), lambda last, ranges: F.min(last).over(ranges))
+    joined = started.join(F.broadcast(carried), _PART, "left")
+    carry = F.when(F.struct(own_key.alias("k")).eqNullSafe(F.col("first_key")), F.col("carry"))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns if c != name],
+                         (F.col("_tk_seq") - F.coalesce(carry, F.col("_tk_start")) + 1).alias(name))
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
