@@ -6,6 +6,7 @@ runs inside whole-stage code generation; none of them calls Python per row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -20,14 +21,32 @@ def _col(c: ColumnOrName) -> Column:
 
 # --- parsing -----------------------------------------------------------------
 
+_FIELD = re.compile(r"'([^']*)'|(yyyy|MM|dd|HH|mm|ss)|([^A-Za-z'])")
+
+
+def _with_format(text: Column, fmt: str) -> Column:
+    """Text of exactly this format (fields ``yyyy MM dd HH mm ss``) to a naive timestamp."""
+    shape, places = "", {}
+    for field in _FIELD.finditer(fmt):
+        if field[2]:
+            places[field[2]] = f"${len(places) + 1}"
+            shape += rf"(\d{{{len(field[2])}}})"
+        else:
+            shape += re.escape(field[1] or field[3] or "")
+    if "".join(m[0] for m in _FIELD.finditer(fmt)) != fmt or "yyyy" not in places:
+        raise ValueError(f"unsupported time format: {fmt}")
+    year, month, day, hour, minute, second = (places.get(f, d) for f, d in zip(
+        ("yyyy", "MM", "dd", "HH", "mm", "ss"), ("", "01", "01", "00", "00", "00")))
+    iso = F.regexp_replace(text, rf"\A{shape}\z", f"{year}-{month}-{day} {hour}:{minute}:{second}")
+    return F.when(text.rlike(rf"\A{shape}\z"), iso).try_cast("timestamp_ntz")
+
+
 def parse_timestamp_or_null(c: ColumnOrName, formats: Sequence[str] | str | None = None) -> Column:
-    """Text to a naive timestamp; text that matches none of ``formats`` is NULL."""
+    """Text to a naive timestamp as written, whatever the session's time zone; text that
+    matches none of ``formats`` (any ISO form if not given) is NULL."""
     if formats is None:
-        return F.try_to_timestamp(_col(c)).cast("timestamp_ntz")
-    if isinstance(formats, str):
-        formats = [formats]
-    return F.coalesce(*[F.try_to_timestamp(_col(c), F.lit(f)).cast("timestamp_ntz")
-                        for f in formats])
+        return _col(c).try_cast("timestamp_ntz")
+    return F.coalesce(*[_with_format(_col(c), f) for f in ([formats] if isinstance(formats, str) else formats)])
 
 
 def parse_timestamp(c: ColumnOrName, formats: Sequence[str] | str | None = None,

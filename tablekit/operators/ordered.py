@@ -75,6 +75,12 @@ def _materialise(df: DataFrame, bucket_col: str | None = None, buckets: int | No
     return spark.table(name)
 
 
+def held_rows(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that later steps
+    agree on its rows and do not compute them again."""
+    return _materialise(df)
+
+
 RANGE_BYTES_KEY = "tablekit.range.bytes"
 DEFAULT_RANGE_BYTES = 256 * 1024 * 1024
 

@@ -63,8 +63,7 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def reconcile_counts(parts: Mapping[str, DataFrame], whole: DataFrame) -> DataFrame:
-    """One row per input and one for the output; ``balanced`` says whether the
-    output has exactly the sum of the inputs' rows."""
+    """Number of rows of each input and, as ``<output>``, of the output."""
     spark = whole.sparkSession
     counts = None
     for name, part in parts.items():

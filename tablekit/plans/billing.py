@@ -89,6 +89,34 @@ def customer_months(billing: DataFrame, months: Sequence[str] = MONTHS) -> DataF
     return billing.groupBy("customer_name", "api_country").agg(*_month_columns(months))
 
 
+# Calendar units in which costs are compared, with their months.
+PERIODS = {"month": 1, "quarter": 3, "year": 12}
+
+
+def customer_changes(billing: DataFrame) -> DataFrame:
+    """Dollar cost per customer, country and calendar month, quarter and year, and its change
+    from the period directly before. Without usage in that period there is no change.
+
+    Each sum is handed on to the period after its own and meets the sum there in one
+    aggregation, so all units are compared in one pass and gaps are never bridged.
+    """
+    keys = ["customer_name", "api_country", "unit", "period_start"]
+    costs = (billing.groupBy("customer_name", "api_country", _month().alias("month")).agg(F.sum(money("amount_usd")).alias("cost"))
+             .select("customer_name", "api_country", "cost", F.explode(F.array(*[
+                 F.struct(F.lit(unit).alias("unit"), F.trunc("month", unit).alias("period_start"), F.lit(months).alias("months"))
+                 for unit, months in PERIODS.items()])).alias("x"))
+             .groupBy("customer_name", "api_country", "x.unit", "x.period_start", "x.months").agg(F.sum("cost").alias("cost")))
+    both = costs.select("customer_name", "api_country", "unit", F.explode(F.array(
+        F.struct("period_start", F.lit(True).alias("own"), "cost"),
+        F.struct(F.add_months("period_start", F.col("months")).alias("period_start"), F.lit(False).alias("own"), "cost"))).alias("x"))
+    own = F.col("x.own")
+    met = both.groupBy("customer_name", "api_country", "unit", "x.period_start").agg(
+        F.bool_or(own).alias("used"), F.max(F.when(own, F.col("x.cost"))).alias("cost"),
+        F.max(F.when(~own, F.col("x.cost"))).alias("previous"))
+    return met.where("used").select(*keys, F.col("cost").cast("double").alias("cost_usd"), F.col("previous").cast("double").alias("previous_usd"),
+                                    (F.col("cost") - F.col("previous")).cast("double").alias("change_usd"))
+
+
 def product_detail(billing: DataFrame) -> DataFrame:
     """Dollar cost per category, subcategory, meter and month (NULL is a value)."""
     return (billing.groupBy("meter_category", "meter_sub_category", "meter_name", _month().alias("month"))
@@ -172,6 +200,12 @@ def billing_customer_months(spark: SparkSession, root: str, selections=None) ->
     return customer_months(_billing(spark, root, selections))
 
 
+def billing_customer_changes(spark: SparkSession, root: str, selections=None) -> DataFrame:
+    """Dollar cost per customer and country and its change from the previous month, quarter
+    and year."""
+    return customer_changes(_billing(spark, root, selections))
+
+
 def billing_product_detail(spark: SparkSession, root: str, selections=None) -> DataFrame:
     """Dollar cost per category, subcategory and meter, by month."""
     return product_detail(_billing(spark, root, selections))

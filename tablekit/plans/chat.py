@@ -244,3 +244,15 @@ def row_numbering(spark: SparkSession, root: str) -> DataFrame:
     numbered = with_row_no(_messages(spark, root).select("index", "order_id", "message_sent_time"),
                            ["message_sent_time", "index"])
     return numbered.select("row_no", "index", "order_id", "message_sent_time")
+
+
+def stage_durations(messages: DataFrame) -> DataFrame:
+    """Per order and stage: first and last message and the whole seconds between them."""
+    stages = messages.where(F.col("order_stage").isNotNull()).groupBy("order_id", "order_stage").agg(
+        F.min("message_sent_time").alias("first_time"), F.max("message_sent_time").alias("last_time"))
+    return stages.withColumn("stage_seconds", seconds_between("first_time", "last_time").cast("long"))
+
+
+def chat_stage_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Time spent in each stage of an order as seen in the chat."""
+    return stage_durations(_messages(spark, root))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions import starts_with_space
+from tablekit.operators.joins import relate
 from tablekit.operators.quality import require
 from tablekit.operators.reshape import outline_paths, split_explode
 from tablekit.sources.sinks import publish_tables
@@ -54,27 +55,24 @@ def _in_taxonomy(rows: DataFrame, paths: DataFrame) -> DataFrame:
     return rows.join(leaves, "intervention", "left_semi")
 
 
-def _with_projects(rows: DataFrame, projects: DataFrame) -> DataFrame:
-    per_project = projects.groupBy("project_name").agg(
-        F.min("country").alias("country"),
-        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
-    return rows.join(per_project, "project_name", "left")
-
-
 def frequency(rows: DataFrame, paths: DataFrame, projects: DataFrame,
               end_years: tuple[int, int] = (1977, 2024), start_years: tuple[int, int] = (1899, 2023),
               countries: Sequence[str] | None = None) -> DataFrame:
     """Per taxonomy path with at least one occurrence under the filters: the
     occurrences, and distinct projects per intervention at a fixed grain
-    (ignoring the filters). Both come from one aggregation of the rows."""
-    dated = _with_projects(_in_taxonomy(rows, paths), projects)
+    (ignoring the filters).
+
+    A project has a row for each of its countries. Its occurrences count once if any of
+    these rows passes the filters."""
     cond = (F.year("end_date").between(*end_years)
             & (F.col("start_date").isNull() | F.year("start_date").between(*start_years)))
     if countries is not None:
         cond = cond & F.col("country").isin(*countries)
-    per_intervention = dated.groupBy("intervention").agg(
-        F.count_if(F.coalesce(cond, F.lit(False))).alias("occurrences"),
-        F.count_distinct("project_name").alias("projects"))
+    passing = projects.where(cond).select("project_name").distinct().withColumn("passes", F.lit(True))
+    per_project = _in_taxonomy(rows, paths).groupBy("intervention", "project_name").agg(F.count(F.lit(1)).alias("n"))
+    per_intervention = (per_project.join(passing, "project_name", "left").groupBy("intervention").agg(
+        F.coalesce(F.sum(F.when(F.col("passes"), F.col("n"))), F.lit(0)).alias("occurrences"),
+        F.count("project_name").alias("projects")))
     return (paths.join(per_intervention.where(F.col("occurrences") > 0),
                        paths[LEVELS[2]] == per_intervention["intervention"])
             .select(*LEVELS, "occurrences", "projects"))
@@ -82,11 +80,12 @@ def frequency(rows: DataFrame, paths: DataFrame, projects: DataFrame,
 
 def by_country(rows: DataFrame, paths: DataFrame, projects: DataFrame,
                start_years: tuple[int, int] = (1899, 2023)) -> DataFrame:
-    """Occurrences of taxonomy interventions per known project country, with the start-year filter."""
-    dated = _with_projects(_in_taxonomy(rows, paths), projects)
-    kept = dated.where(F.col("country").isNotNull()
-                       & (F.col("start_date").isNull() | F.year("start_date").between(*start_years)))
-    return kept.groupBy("country").agg(F.count(F.lit(1)).alias("occurrences"))
+    """Occurrences of taxonomy interventions per known project country, with the start-year
+    filter. A project in several countries counts in each of them, once."""
+    kept = projects.where(F.col("country").isNotNull()
+                          & (F.col("start_date").isNull() | F.year("start_date").between(*start_years)))
+    per_project = _in_taxonomy(rows, paths).groupBy("project_name").agg(F.count(F.lit(1)).alias("n"))
+    return relate(per_project, kept, "project_name", ["country"], [F.sum("n").alias("occurrences")])
 
 
 def scores(rows: DataFrame, paths: DataFrame, enabled: Mapping[str, bool] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions import money, nan_to_null
-from tablekit.operators.ordered import with_position
+from tablekit.operators.ordered import forward_fill, with_position, with_running_totals
 from tablekit.operators.quality import describe_numeric, profile_columns
 from tablekit.sources.tables import read_input
 
@@ -111,6 +111,58 @@ def treatments(readings: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("num_treatments"), F.lit(0)).cast("long").alias("total_treatments")))
 
 
+def maintenance_effect(readings: DataFrame, maintenance: DataFrame, days: int = 7) -> DataFrame:
+    """Per type of maintenance: readings, and those with an alarm, in the ``days`` before
+    and the ``days`` from each maintenance on. A reading near several maintenances counts
+    for each; repeated rows of both tables count.
+
+    Readings are summed up along machine and time. The readings of an interval are then the
+    difference of the totals at its ends, so each maintenance asks for three totals and is
+    never joined with the readings around it.
+    """
+    counts = readings.groupBy("machine_id", "date").agg(F.count(F.lit(1)).alias("readings"), F.count("alarms").alias("alarms"))
+    span = F.make_dt_interval(F.lit(days))
+    ends = [(F.col("date") - span, 0, -1, 0), (F.col("date"), 1, 1, -1), (F.col("date") + span, 0, 0, 1)]
+    signs = ("maintenances", "before", "after")
+    asked = (maintenance.select("machine_id", "maintenance_type", F.explode(F.array(*[
+        F.struct(at.alias("date"), *[F.lit(x).cast("long").alias(c) for c, x in zip(signs, values)]) for at, *values in ends])).alias("x"))
+        .groupBy("machine_id", "maintenance_type", "x.date").agg(*[F.sum(f"x.{c}").alias(c) for c in signs]))
+    # At equal times the question comes first, as a total holds only earlier readings.
+    line = asked.withColumn("is_reading", F.lit(False)).unionByName(counts.withColumn("is_reading", F.lit(True)), allowMissingColumns=True)
+    totals = with_running_totals(line, ["machine_id", "date", "is_reading", "maintenance_type"],
+                                 {"readings_so_far": "readings", "alarms_so_far": "alarms"}).where(~F.col("is_reading"))
+    found = totals.groupBy("maintenance_type").agg(F.sum("maintenances").alias("maintenances"), *[
+        F.sum(F.col(side).cast("decimal(10,0)") * F.col(f"{what}_so_far").cast("decimal(20,0)")).cast("long").alias(f"{what}_{side}")
+        for side in ("before", "after") for what in ("readings", "alarms")])
+
+    def share(side: str):
+        return (F.col(f"alarms_{side}") / F.nullif(F.col(f"readings_{side}"), F.lit(0))).alias(f"alarm_share_{side}")
+
+    return found.select("maintenance_type", "maintenances", "readings_before", "alarms_before", share("before"),
+                        "readings_after", "alarms_after", share("after"))
+
+
+def daily_sensor(readings: DataFrame) -> DataFrame:
+    """One row for every machine and calendar day from its first reading to its last: the
+    number of readings and the mean sensor value, or that of the machine's nearest earlier
+    day with one."""
+    days = clean_readings(readings).groupBy("machine_id", F.to_date("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("sensor_data").alias("sensor_value"))
+    calendar = days.groupBy("machine_id").agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        "machine_id", F.explode(F.sequence("first", "last")).alias("day"))
+    whole = calendar.join(days, ["machine_id", "day"], "left").select(
+        "machine_id", "day", F.coalesce("readings", F.lit(0)).alias("readings"), "sensor_value")
+    return forward_fill(whole, ["sensor_value"], ["day"], ["machine_id"])
+
+
+def monthly_alarms(readings: DataFrame) -> DataFrame:
+    """Per machine and month with readings: those with an alarm and the commonest alarm code
+    (of equally common ones the first by name). Codes are counted before they are compared."""
+    per_code = readings.groupBy("machine_id", F.trunc("date", "month").alias("month"), "alarms").agg(F.count("alarms").alias("n"))
+    best = F.min(F.when(F.col("alarms").isNotNull(), F.struct(-F.col("n"), F.col("alarms").alias("code"))))
+    return per_code.groupBy("machine_id", "month").agg(F.sum("n").alias("alarm_readings"), best["code"].alias("top_alarm"))
+
+
 # --- jobs ---------------------------------------------------------------------------------
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
@@ -166,3 +218,19 @@ def machine_readings_profile(spark: SparkSession, root: str) -> DataFrame:
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Shape and per-column type, non-null, null and NaN counts of the readings."""
     return profile_columns(_readings(spark, root))
+
+
+def machine_maintenance_effect(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Share of readings with an alarm in the week before and the week after, per type of
+    maintenance."""
+    return maintenance_effect(_readings(spark, root), read_input(spark, root, "maintenance_log"), days)
+
+
+def machine_daily_sensor(spark: SparkSession, root: str) -> DataFrame:
+    """Gapless daily sensor value of every machine."""
+    return daily_sensor(_readings(spark, root))
+
+
+def machine_monthly_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with an alarm and the most frequent alarm code, per machine and month."""
+    return monthly_alarms(_readings(spark, root))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions import duration_text_seconds, format_seconds
+from tablekit.operators.ordered import held_rows
 from tablekit.operators.quality import CheckFailed, check_schema, require
 from tablekit.sources.sinks import write_csv
 
@@ -30,6 +31,9 @@ GROUP_KEYS = ("id", "Channel", "Language", "CustomFields")
 EXPECTED_SCHEMA = ("id bigint, Channel string, Language string, CustomFields string, Duration string, "
                    "PointsGained bigint, TotalPointsGained bigint")
 ITEM_SEPARATOR = ";"
+# Two or more digits of hours; how the written file tells NULL from an empty text.
+DURATION_SHAPE = r"\A\d{2,}:[0-5]\d:[0-5]\d\z"
+NULL_MARK = "\\N"
 
 
 def _rule_list(rules: DataFrame) -> list[tuple[str, str, str]]:
@@ -119,11 +123,69 @@ def run_migration(records: DataFrame, rules: DataFrame, out_path: str) -> DataFr
     ``out_path``. Nothing is written if a check fails. Returns the rows written."""
     require(records.select("Duration"), {
         "Duration is HH:MM:SS": F.col("Duration").isNull()
-        | F.col("Duration").rlike(r"\A\d{2,}:[0-5]\d:[0-5]\d\z")})
+        | F.col("Duration").rlike(DURATION_SHAPE)})
     result = group_records(map_records(records, rules))
     check_schema(result, EXPECTED_SCHEMA)
-    write_csv(result, out_path)
-    return records.sparkSession.read.schema(EXPECTED_SCHEMA).option("header", True).csv(out_path)
+    write_csv(result, out_path, null=NULL_MARK)
+    return _read_back(records.sparkSession, out_path)
+
+
+def _read_back(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(EXPECTED_SCHEMA).option("header", True).option("nullValue", NULL_MARK).csv(path)
+
+
+def sheet_rules(rows: DataFrame, sheet: str = "rules") -> DataFrame:
+    """Ordered mapping rules from the rows of a sheet: field, old value and new value."""
+    return rows.where(F.col("sheet") == sheet).select(
+        F.col("row_no").alias("rule_no"), F.col("first_cell").alias("field"), F.col("second_cell").alias("source"),
+        F.col("third_cell").alias("target"))
+
+
+def migrate(records: DataFrame, rules: DataFrame, expected: DataFrame, out_path: str, aside_path: str) -> DataFrame:
+    """Migrate ``records`` by ``rules`` to a header CSV at ``out_path``, and write those that
+    cannot be read, unchanged, as Parquet to ``aside_path``. Returns the rows migrated.
+
+    A record is set aside if a field that rules may name is NULL or its duration is neither
+    NULL nor ``HH:MM:SS``. The others are merged by id and mapped values; missing durations
+    and points count as zero. Nothing is written if a rule names an unknown field, if the
+    result's columns differ from those of ``expected`` in name, order or type, or if the
+    records and points migrated and set aside do not add up to the input.
+
+    The records are read once, into the shared checkpoint folder, from where both outputs
+    are made.
+    """
+    mapping = compile_rules(rules)
+    readable = F.coalesce(F.col("Duration").rlike(DURATION_SHAPE), F.lit(True))
+    for field in FIELDS:
+        readable = readable & F.col(field).isNotNull()
+    held = records.withColumn("_readable", readable).transform(held_rows)
+    mapped = held.where("_readable").select(
+        F.col("id").cast("long").alias("id"), *[mapping[f].alias(f) for f in FIELDS],
+        F.coalesce(duration_text_seconds("Duration"), F.lit(0)).alias("_seconds"),
+        F.coalesce(F.col("PointsGained").cast("long"), F.lit(0)).alias("PointsGained"))
+    merged = mapped.groupBy(*GROUP_KEYS).agg(F.sum("_seconds").alias("_seconds"), F.sum("PointsGained").alias("PointsGained"),
+                                             F.count(F.lit(1)).alias("_records"))
+    totals = merged.groupBy(F.col("id").alias("_id")).agg(F.sum("PointsGained").alias("TotalPointsGained"))
+    result = merged.join(totals, F.col("id").eqNullSafe(F.col("_id"))).select(
+        *GROUP_KEYS, format_seconds("_seconds").alias("Duration"), "PointsGained", "TotalPointsGained", "_records")
+    check_schema(result.drop("_records"), expected.schema)
+    result = held_rows(result)
+    aside = held.where(~F.col("_readable")).drop("_readable")
+    _require_accounted(records, result, aside)
+    aside.write.mode("overwrite").parquet(aside_path)
+    write_csv(result.drop("_records"), out_path, null=NULL_MARK)
+    return _read_back(records.sparkSession, out_path)
+
+
+def _require_accounted(records: DataFrame, result: DataFrame, aside: DataFrame) -> None:
+    """Every record, and its points, must be in exactly one of the two outputs."""
+    def account(df: DataFrame, rows: Column) -> tuple[int, int]:
+        return tuple(df.agg(F.coalesce(rows, F.lit(0)), F.coalesce(F.sum("PointsGained"), F.lit(0))).first())
+
+    whole, left = account(records, F.count(F.lit(1))), account(aside, F.count(F.lit(1)))
+    done = account(result, F.sum("_records"))
+    if whole != (done[0] + left[0], done[1] + left[1]):
+        raise CheckFailed(f"records and points: {whole} given, {done} migrated, {left} set aside")
 
 
 def load_records(spark: SparkSession, path: str) -> DataFrame:

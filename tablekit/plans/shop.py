@@ -12,15 +12,17 @@ approximate version uses a bounded-memory quantile sketch (relative rank error
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.functions import parse_decimal_text
+from tablekit.functions import money, parse_decimal_text
 from tablekit.operators.ordered import exact_quantiles, with_position
-from tablekit.operators.quality import CheckFailed, check_rules, require_reconciled, summary_percentiles
-from tablekit.sources.sinks import replace_table
+from tablekit.operators.quality import CheckFailed, check_rules, summary_percentiles
+from tablekit.sources.sinks import publish_checked, replace_table
 from tablekit.sources.tables import read_input
 
 # Columns of the cleaned events; the trim quantile and the sketch accuracy.
@@ -102,11 +104,10 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_events(spark: SparkSession, months: Sequence[DataFrame], exact: bool = False,
                  publish: str | None = None) -> DataFrame:
-    """Combine monthly extracts, check the row count adds up, type, drop rows
-    without brand, trim prices, check no brand is missing and optionally store
-    the result as the table ``publish``."""
-    combined = combine(months)
-    require_reconciled({f"part{i}": m for i, m in enumerate(months)}, combined)
+    """Combine monthly extracts, store them once and check that no row was lost or added,
+    type, drop rows without brand, trim prices, check no brand is missing and optionally
+    store the result as the table ``publish``."""
+    combined = publish_checked(combine(months), "shop_events_combined", sum(m.count() for m in months))
     cleaned = trim(typed_events(combined), exact=exact)
     broken = [r for r in check_rules(cleaned, {"brand is not null": F.col("brand").isNotNull()}).collect()
               if r.violations]
@@ -115,6 +116,45 @@ def clean_events(spark: SparkSession, months: Sequence[DataFrame], exact: bool =
     return replace_table(cleaned, publish) if publish else cleaned
 
 
+def load_months(spark: SparkSession, folder: str, publish: str = "shop_events_monthly",
+                build: Callable[[DataFrame], DataFrame] = lambda events: events) -> DataFrame:
+    """Load the monthly extracts in ``folder`` (a Parquet file or folder each) into the
+    table ``publish`` and account for the rows of each: ``month``, ``file_rows``,
+    ``no_brand`` and ``no_price`` (price text that is no decimal number).
+
+    ``build`` makes the combined events from the rows of all extracts. Unless they are as
+    many as the extracts hold, the load fails and the table stays as it was.
+    """
+    events = spark.read.parquet(f"{folder.rstrip('/')}/*")
+    inside = re.escape(quote(folder.rstrip("/").rpartition("/")[2]))
+    extract = F.regexp_extract("_metadata.file_path", f"/{inside}/([^/]+)", 1)
+    accounts = events.groupBy(extract.alias("extract")).agg(
+        F.to_date(F.concat(F.substring(F.min("event_time"), 1, 7), F.lit("-01"))).alias("month"),
+        F.count(F.lit(1)).alias("file_rows"), F.count_if(F.col("brand").isNull()).alias("no_brand"),
+        F.count_if(parse_decimal_text("price").isNull()).alias("no_price")).drop("extract")
+    rows = accounts.collect()  # one for each extract
+    publish_checked(build(events), publish, sum(r.file_rows for r in rows))
+    return spark.createDataFrame(rows, accounts.schema)
+
+
+def sessions(raw: DataFrame) -> DataFrame:
+    """Every shopping session: its span, its events by type, what was spent, and whether a
+    cart was filled without a purchase. Events without a session are left out."""
+    at = F.substring("event_time", 1, 19).cast("timestamp_ntz")
+    counts = {"views": "view", "carts": "cart", "purchases": "purchase"}
+    price = F.when(F.col("event_type") == "purchase", money(parse_decimal_text("price")))
+    return (raw.where(F.col("user_session").isNotNull()).groupBy("user_id", "user_session")
+            .agg(F.min(at).alias("started_at"), F.max(at).alias("ended_at"), F.count(F.lit(1)).alias("events"),
+                 *[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in counts.items()],
+                 F.coalesce(F.sum(price), F.lit(0)).cast("double").alias("purchase_value"))
+            .withColumn("cart_abandoned", (F.col("carts") > 0) & (F.col("purchases") == 0)))
+
+
+def shop_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of every shopping session."""
+    return sessions(read_input(spark, root, "shop_events"))
+
+
 def shop_clean(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned events with the approximate threshold, stored as ``shop_events_clean``."""
     return clean_events(spark, [read_input(spark, root, "shop_events")], publish="shop_events_clean")

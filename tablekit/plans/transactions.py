@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions import (age_by_anniversary, age_years, money, parse_date,
                                 parse_date_or_null, round_half_up)
-from tablekit.operators.ordered import with_position
+from tablekit.operators.ordered import with_position, with_scores
 from tablekit.operators.quality import describe_temporal as _describe_temporal
 from tablekit.operators.quality import describe_text as _describe_text
 from tablekit.operators.quality import require
@@ -231,3 +231,17 @@ def describe_temporal(spark: SparkSession, root: str) -> DataFrame:
 def describe_text(spark: SparkSession, root: str) -> DataFrame:
     """Count, distinct values and most frequent value of each raw text column."""
     return _describe_text(_raw(spark, root))
+
+
+def customer_scores(txn: DataFrame) -> DataFrame:
+    """Per customer: latest purchase, visits (days with a purchase) and total spend, each
+    scored from 1 to 5 by the share of customers with a smaller value."""
+    customers = txn.groupBy("customer_id").agg(
+        F.max("transaction_date").alias("last_purchase"), F.count_distinct("transaction_date").alias("visits"),
+        round_half_up(F.sum(money("amount_spent"))).alias("total_spent"))
+    return with_scores(customers, {"recency_score": "last_purchase", "visits_score": "visits", "spend_score": "total_spent"})
+
+
+def txn_customer_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How recently, how often and how much every customer buys, scored from 1 to 5."""
+    return customer_scores(clean_purchases(read_input(spark, root, RAW_TABLE)))

@@ -7,6 +7,7 @@ queried by name. Writes replace the earlier version.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DayTimeIntervalType, DoubleType, FloatType
 
 from tablekit import session as tk_session
+from tablekit.operators.quality import CheckFailed
 
 
 def ensure_database(spark: SparkSession, name: str, reset: bool = False) -> str:
@@ -43,6 +45,27 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     return spark.table(qualified)
 
 
+def publish_checked(df: DataFrame, name: str, rows: int) -> DataFrame:
+    """Store ``df`` as the table ``name`` if it has exactly ``rows`` rows.
+
+    The rows are written to a folder of their own and counted there. On a difference that
+    folder is removed and the job fails, so the table keeps its earlier rows; otherwise the
+    table moves to the new folder. Folders of earlier versions stay for their readers.
+    """
+    spark = df.sparkSession
+    db = ensure_database(spark, tk_session.database(spark))
+    location = f"{tk_session.output_dir(spark)}/{db}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    written = spark.read.schema(df.schema).parquet(location).count()
+    if written != rows:
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        raise CheckFailed(f"{name} has {written} rows, its inputs {rows}")
+    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+    spark.catalog.createTable(f"{db}.{name}", path=location, source="parquet", schema=df.schema)
+    return spark.table(f"`{db}`.`{name}`")
+
+
 def create_table_as(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Drop ``name`` if present, then materialise ``query`` into it."""
     return replace_table(spark.sql(query), name)
@@ -70,8 +93,9 @@ def _csv_ready(df: DataFrame, decimals: int | None) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, decimals: int | None = None,
-              single_file: bool = False) -> None:
-    """Header CSV without an index column, replacing ``path``.
+              single_file: bool = False, null: str = "") -> None:
+    """Header CSV without an index column, replacing ``path``. NULL is written as ``null``;
+    give a mark of its own where empty texts must stay apart from it.
 
     ``single_file`` funnels the rows through one task; use it only for outputs
     whose size is bounded (reports, mapping tables).
@@ -79,7 +103,7 @@ def write_csv(df: DataFrame, path: str, decimals: int | None = None,
     out = _csv_ready(df, decimals)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").option("header", True).option("nullValue", null).csv(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str,
