@@ -19,6 +19,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tablekit.functions import contains_ignore_case
 from tablekit.operators.quality import check_column_set
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 ARCHIVE_COLUMNS = ("id", "date", "message")
 ARCHIVE_SCHEMA = StructType([StructField("id", LongType()), StructField("date", TimestampType()),
                              StructField("message", StringType())])
@@ -90,15 +95,25 @@ def stream_archive(spark: SparkSession, landing: str, archive_path: str, checkpo
     rows still count) and appended to the Parquet archive, whose commit log
     makes each micro-batch land exactly once. Run with ``availableNow`` to
     process what has landed and stop.
+
+    The ids seen are kept by RocksDB, outside the heap, and each batch saves only its changes
+    to them. A checkpoint made with another store goes on with that one.
     """
     reader = spark.readStream.schema(schema).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     rows = reader.load(landing).select(*ARCHIVE_COLUMNS)
     matches = rows.where(contains_ignore_case("message", keyword)).dropDuplicates(["id"])
-    return (matches.writeStream.format("parquet").option("path", archive_path)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    writer = (matches.writeStream.format("parquet").option("path", archive_path)
+              .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True))
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    try:  # a query keeps the settings that hold when it starts
+        for key, value in STATE_STORE.items():
+            spark.conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def feed_checks(feed: DataFrame) -> DataFrame:
