@@ -43,13 +43,20 @@ def token_cost(part: Column, patch: int = 28, audio_rate: float = 12.5, page_tok
     return F.greatest(F.coalesce(cost, F.lit(1)), F.lit(1)).cast("long")
 
 
-def _visited(part: Column) -> Column:
-    """What stands for a part in the content. A part of unknown kind counts as a document."""
-    holder = F.lit(PLACEHOLDERS["document"])
-    for kind, text in PLACEHOLDERS.items():
-        holder = F.when(part["kind"] == kind, F.lit(text)).otherwise(holder)
-    return F.when(F.coalesce(part["kind"], F.lit("text")) == "text",
-                  escaped(F.coalesce(part["text"], F.lit("")))).otherwise(holder)
+def _content(parts: Column) -> Column:
+    """What a turn says: its texts, and a placeholder for every other part (one of unknown
+    kind counts as a document). Texts side by side are escaped as one, so that their ends
+    cannot form a control string together."""
+    def visit(state: Column, part: Column) -> Column:
+        holder = F.lit(PLACEHOLDERS["document"])
+        for kind, text in PLACEHOLDERS.items():
+            holder = F.when(part["kind"] == kind, F.lit(text)).otherwise(holder)
+        is_text = F.coalesce(part["kind"], F.lit("text")) == "text"
+        return F.when(is_text, F.struct(state["done"].alias("done"), F.concat(state["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))) \
+            .otherwise(F.struct(F.concat(state["done"], escaped(state["open"]), holder).alias("done"), F.lit("").alias("open")))
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, nothing, visit, lambda state: F.concat(state["done"], escaped(state["open"])))
 
 
 def text_parts(text: Column) -> Column:
@@ -75,7 +82,7 @@ def format_conversations(messages: DataFrame, trained_role: str = "assistant") -
     in one row, as the result needs them.
     """
     role = F.coalesce("role", F.lit(""))
-    content = F.array_join(F.transform("parts", _visited), "")
+    content = _content(F.col("parts"))
     head = F.concat(F.lit(START), escaped(role), F.lit(MESSAGE))
     loss = F.when(role == trained_role, F.char_length("content")).otherwise(0)
     others = F.filter("parts", lambda part: F.coalesce(part["kind"], F.lit("text")) != "text")

@@ -131,7 +131,8 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: Sequenc
     """
     added = ("size", "source_size", "target", "copies")
     rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added],
-                       word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "source", "text").alias("_key"))
+                       word_count(F.col("text")).alias("size"),
+                       F.xxhash64(*[x for c in ("doc_id", "source", "text") for x in (F.col(c).isNull(), F.col(c))]).alias("_key"))
     slim = settled(rows.groupBy("source", "_key").agg(F.max("size").alias("size"), F.sum("size").alias("words")))
     targets = settled(source_targets(slim.groupBy("source").agg(F.sum("words").alias("source_size")), share, most, weights))
     ratio = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
@@ -141,9 +142,10 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: Sequenc
                                                             F.col("words").cast("double").alias("words"), "part")
     further = rounded(units, seed)
     decided = (planned.join(further.select(F.col("key").alias("_key"), F.col("part").alias("more")), "_key", "left")
-               .select("_key", "source_size", "target", (F.col("whole") + F.coalesce("more", F.lit(0))).cast("long")
-                       .alias("copies")))
-    return rows.join(decided, "_key").drop("_key")
+               .select(F.col("source").alias("_source"), F.col("_key").alias("_decided"), "source_size", "target",
+                       (F.col("whole") + F.coalesce("more", F.lit(0))).cast("long").alias("copies")))
+    same = (F.col("_key") == F.col("_decided")) & F.col("source").eqNullSafe(F.col("_source"))
+    return rows.join(decided, same).drop("_key", "_decided", "_source")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -18,13 +18,18 @@ import pyarrow as pa
 from tablekit.llm.words import SPACE, text_buffer
 
 _MARK = "\x01"  # stands between words that are encoded together
+_BYTES = np.arange(256)
+_LETTER = np.isin(_BYTES | 0x20, range(0x61, 0x7B))  # A-Z and a-z
+_SIGN = (_BYTES > 0x20) & (_BYTES < 0x7F) & ~_LETTER & ~np.isin(_BYTES, range(0x30, 0x3A))  # ASCII punctuation
 
 
 class WordEncoder:
     """Encodes text columns with a vocabulary file of the ``tokenizers`` library.
 
-    Names of special tokens inside a text are ordinary text. At most
-    ``remembered`` different words are kept from one call to the next.
+    Names of special tokens inside a text are ordinary text. Where the vocabulary parts
+    letters from punctuation, so does this class, as fewer different pieces are then left to
+    encode. At most ``remembered`` of them are kept from one call to the next; when there
+    are more, those seen only once are forgotten.
     """
 
     def __init__(self, path: str, remembered: int = 600_000):
@@ -37,17 +42,28 @@ class WordEncoder:
         if self._plain(" word\n") != alone or self._plain("word word") != alone * 2:
             raise ValueError(f"{path} does not treat the words of a text apart")
         self._ignores_case = self._plain("WORD") == alone
+        self._parts_signs = all(self._plain(f"a{x}b") == self._plain(f"a {x} b") for x in map(chr, np.flatnonzero(_SIGN)) if x != "'")
         self._mark = self._plain(_MARK)
         self._remembered = remembered
-        self._forget()
+        self._forget_all()
 
     def _plain(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
+    def _forget_all(self) -> None:
         self._number: dict[str, int] = {}
         self._ids = np.zeros(1 << 20, dtype=np.uint32)
         self._starts = np.zeros(1 << 18, dtype=np.int64)  # one more than words
+        self._seen = np.zeros(1 << 18, dtype=np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep what was seen more than once since it was last weighed, at most half."""
+        words, seen = list(self._number), self._seen[:len(self._number)]
+        common = np.flatnonzero(seen > 1)
+        common = common[np.argsort(-seen[common], kind="stable")[:self._remembered // 2]]
+        ids, starts = self._ids, self._starts
+        self._forget_all()
+        self._store([words[i] for i in common.tolist()], *_taken(ids, starts[common], starts[common + 1] - starts[common]))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, one after another, and the number for each word."""
@@ -64,15 +80,19 @@ class WordEncoder:
         for at in range(0, len(words), 5000):
             some = words[at:at + 5000]
             ids, lengths = self._encode_words(some)
-            known = len(self._number)
-            ends = self._starts[known] + np.cumsum(lengths)
-            while len(self._starts) <= known + len(some):
-                self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
-            while len(self._ids) < ends[-1]:
-                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-            self._ids[self._starts[known]:ends[-1]] = ids
-            self._starts[known + 1:known + len(some) + 1] = ends
-            self._number.update(zip(some, range(known, known + len(some))))
+            self._store(some, ids, np.concatenate([[0], np.cumsum(lengths)]))
+
+    def _store(self, words: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
+        known = len(self._number)
+        ends = self._starts[known] + bounds
+        while len(self._starts) <= known + len(words):
+            self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
+            self._seen = np.concatenate([self._seen, np.zeros_like(self._seen)])
+        while len(self._ids) < ends[-1]:
+            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+        self._ids[ends[0]:ends[-1]] = ids
+        self._starts[known:known + len(words) + 1] = ends
+        self._number.update(zip(words, range(known, known + len(words))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the rows, one after another, and each row's bounds in them."""
@@ -82,6 +102,10 @@ class WordEncoder:
         begins[1:] &= space[:-1]
         begins[rows[:-1][np.diff(rows) > 0]] = True
         begins &= ~space
+        if self._parts_signs:
+            letter, sign = _LETTER[data], _SIGN[data]
+            begins[1:] |= letter[:-1] & sign[1:]
+            begins[1:] |= sign[:-1] & letter[1:] & (data[:-1] != 0x27)  # an apostrophe may belong to what follows
         starts = np.flatnonzero(begins)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
@@ -96,18 +120,22 @@ class WordEncoder:
                                       [None, pa.py_buffer(bounds), pa.py_buffer(letters)]).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self._number) + len(distinct) > self._remembered:
-            self._forget()
+            self._forget_rare()
         if unknown := [x for x in distinct if x not in self._number]:
             self._learn(unknown)
         number = np.fromiter(map(self._number.__getitem__, distinct), np.int64, len(distinct))
+        self._seen[number] += np.bincount(words.indices.to_numpy(), minlength=len(number))
         number = number[words.indices.to_numpy()]
-        first = self._starts[number]
-        lengths = self._starts[number + 1] - first
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self._ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])]
+        ids, ends = _taken(self._ids, self._starts[number], self._starts[number + 1] - self._starts[number])
         return ids, ends[np.searchsorted(starts, rows)]
 
 
+def _taken(ids: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``ids``, one after another, and their bounds."""
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])], ends
+
+
 #: How the byte-level vocabularies cut a text before they merge bytes.
 BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -115,23 +143,43 @@ BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 class ByteEncoder:
     """Encodes text columns with a byte-level vocabulary given as a rank file
     (``tiktoken``). The ids equal those of the same vocabulary in the
-    ``tokenizers`` library, in a fraction of the time."""
+    ``tokenizers`` library, in a fraction of the time. A text that ``tiktoken`` cannot cut,
+    as for a very long run of white space, goes to that library, which reads the
+    vocabulary from the ``.json`` file beside the rank file."""
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._whole = os.path.splitext(path)[0] + ".json"
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_PATTERN,
                                            mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the rows, one after another, and each row's bounds in them."""
-        found = [self._encoding.encode_to_numpy(x or "", disallowed_special=()) for x in texts.to_pylist()]
+        found = [self._one(x or "") for x in texts.to_pylist()]
         bounds = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
         ids = np.concatenate([np.zeros(0, np.uint32), *found])
         return ids, bounds
 
+    def _one(self, text: str) -> np.ndarray:
+        try:
+            return self._encoding.encode_to_numpy(text, disallowed_special=())
+        except BaseException as error:  # the library's panics are no ordinary exceptions
+            if isinstance(error, (KeyboardInterrupt, SystemExit, GeneratorExit, MemoryError)):
+                raise
+        return np.array(_whole_tokenizer(self._whole).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
+@lru_cache(maxsize=1)
+def _whole_tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
 
 @lru_cache(maxsize=2)
 def encoder(kind: type, path: str):
