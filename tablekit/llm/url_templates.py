@@ -48,16 +48,24 @@ def fitting_rule(rules: Sequence[Rule] = RULES) -> Column:
     return result
 
 
-def templates(urls: DataFrame, depth: int = 6, fanout: int = 100, least_labels: int = 5,
-              z: float = 2.58) -> DataFrame:
+def junk(html: Column) -> Column:
+    """1 for a page with more signs such as ``#`` and ``$`` than a tenth of its words, else
+    0; null for one without words, which tells nothing."""
+    text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    words = F.regexp_count(text, F.lit(r"\S+"))
+    return F.when(words > 0, (10 * F.regexp_count(text, F.lit("[#*$%|]|&amp;")) > words).cast("int"))
+
+
+def templates(urls: DataFrame, depth: int = 6, least_labels: int = 5, z: float = 2.58) -> DataFrame:
     """The template of each kind of path, from ``host, path, bad`` (1, 0 or null: unknown).
 
     Returns ``host, segments, template, labelled, bad``, where ``segments`` is what
     ``path_segments`` makes of a path. Level by level, a segment becomes ``?``, which no
     path contains, if the share of bad URLs below it does not differ from that of its
-    siblings by a two-sided test at ``z``, given ``least_labels`` labelled URLs on either
-    side. One is enough if its place has more than ``fanout`` different segments. Branches
-    nobody has labelled stay, so labels of their siblings never reject them.
+    siblings, which need ``least_labels`` labelled URLs, by a two-sided test at ``z``. Few
+    labels can hardly differ, so rare branches merge unless their siblings are all of
+    another kind. Branches nobody has labelled stay, so labels of their siblings never
+    reject them.
 
     Only counts per kind of path are worked on, never single URLs.
     """
@@ -69,13 +77,11 @@ def templates(urls: DataFrame, depth: int = 6, fanout: int = 100, least_labels:
         parent = F.slice("template", 1, level - 1)
         branches = at_level.groupBy("host", parent.alias("parent"), F.element_at("template", level).alias("segment")) \
             .agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
-        siblings = branches.groupBy("host", "parent").agg(F.count(F.lit(1)).alias("wide"), F.sum("n").alias("all_n"),
-                                                          F.sum("k").alias("all_k"))
+        siblings = branches.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
         others_n, others_k = F.col("all_n") - F.col("n"), F.col("all_k") - F.col("k")
         pooled = F.col("all_k") / F.col("all_n")
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / others_n))
-        least = F.when(F.col("wide") > fanout, 1).otherwise(least_labels)
-        told = (F.col("n") >= least) & (others_n >= least)
+        told = (F.col("n") > 0) & (others_n >= least_labels)
         alike = F.when(told, F.abs(F.col("k") / F.col("n") - others_k / others_n) <= z * error).otherwise(False)
         merged = (branches.join(siblings, ["host", "parent"]).where(alike)
                   .select("host", "parent", "segment", F.lit(True).alias("merge")))
@@ -88,9 +94,9 @@ def templates(urls: DataFrame, depth: int = 6, fanout: int = 100, least_labels:
 
 
 def path_segments(path: Column, depth: int = 6) -> Column:
-    """The segments of a path with ``*`` for identifiers. All beyond ``depth`` count as one."""
-    parts = F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), _IDENTIFIER, "*"), "/")
-    return F.when(F.size(parts) <= depth, parts).otherwise(F.concat(F.slice(parts, 1, depth - 1), F.array(F.lit("**"))))
+    """The segments of a path with ``*`` for identifiers. The last of ``depth`` holds all that
+    is left of the path."""
+    return F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), _IDENTIFIER, "*"), "/", depth)
 
 
 def rejected_kinds(kinds: DataFrame, purity: float = 0.8, prior: float = 0.1, strength: float = 5.0) -> DataFrame:
@@ -101,18 +107,19 @@ def rejected_kinds(kinds: DataFrame, purity: float = 0.8, prior: float = 0.1, st
     return kinds.join(rejected, ["host", "template"], "left_semi").select("host", "segments")
 
 
-def judge(urls: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def judge(urls: DataFrame, rules: Sequence[Rule] = RULES, bad: Column | None = None) -> DataFrame:
     """All columns of ``urls`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or
     block); columns of these names give way.
 
-    The longest fitting rule decides. The URLs that rules decide are also the labelled
-    ones from which templates are judged, and these decide the rest.
+    The longest fitting rule decides, and templates decide the rest. These are judged by
+    what ``bad`` (1, 0 or null) says of their URLs, or else by the rules' own verdicts.
     """
     kept = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
     split = with_host_and_path(urls.select(*[F.col(f"`{c}`") for c in kept])).withColumn("_rule", fitting_rule(rules))
+    by_rule = F.when(F.col("_rule").isNotNull(), (F.col("_rule.action") == "block").cast("int"))
     action = F.col("_rule.action")
     rejected = settled(rejected_kinds(templates(split.select(
-        "host", "path", F.when(action.isNotNull(), (action == "block").cast("int")).alias("bad")))))
+        "host", "path", (by_rule if bad is None else F.coalesce(bad, by_rule)).alias("bad")))))
     found = (split.withColumn("_segments", path_segments(F.col("path"))).alias("u")
              .join(rejected.withColumn("reject", F.lit("block")).alias("r"),
                    (F.col("u.host") == F.col("r.host")) & (F.col("_segments") == F.col("r.segments")), "left"))
@@ -121,5 +128,7 @@ def judge(urls: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Host, path, rule and verdict of every page's URL."""
-    return judge(read_input(spark, root, "pages", ["page_id", "url"])).drop("url")
+    """Host, path, rule and verdict of every page's URL, where templates are judged by the
+    share of their pages that are junk."""
+    pages = read_input(spark, root, "pages", ["page_id", "url", "html"])
+    return judge(pages, bad=junk(F.col("html"))).select("page_id", "host", "path", "rule", "verdict")

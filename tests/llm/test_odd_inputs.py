@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablekit.llm import chat_format, source_mix
+from tablekit.llm import chat_format, source_mix, url_templates
 from tablekit.llm.token_ids import ByteEncoder, WordEncoder
 
 
@@ -103,3 +103,17 @@ def test_encoder_takes_empty_columns(vocabularies):
     for encoder in (WordEncoder(f"{vocabularies}/word_bpe_49k.json"), ByteEncoder(f"{vocabularies}/byte_bpe_50k.tiktoken")):
         ids, bounds = encoder.encode(pa.array([], pa.string()))
         assert len(ids) == 0 and np.array_equal(bounds, [0])
+
+
+def test_templates_learn_from_pages_alike_at_every_width(spark):
+    """Made-up sites: junk pages under one path, a branch each, on hosts of two widths."""
+    good, bad = "<p>Plain words of a page that anybody could read.</p>", "<script>var a;</script><p>Buy### now*** $$$ cheap%%% pills$$$</p>"
+    letters = lambda i: f"t{chr(97 + i // 26)}{chr(97 + i % 26)}"
+    rows = [(f"http://{host}.org/shop/{letters(i)}/x", bad) for host, width in (("narrow", 98), ("wide", 101)) for i in range(width)]
+    rows += [(f"http://{host}.org/news/{letters(i)}/x", good) for host in ("narrow", "wide") for i in range(60)]
+    rows += [(f"http://deep.org/a/b/c/d/e/{end}/{i}", page) for end, page in (("f/good", good), ("f/bad", bad)) for i in range(40)]
+    rows += [("http://narrow.org/shop/new", None), ("http://www.example.com/en/1", bad), (None, bad)]
+    urls = spark.createDataFrame(rows, "url string, html string")
+    found = url_templates.judge(urls, bad=url_templates.junk(F.col("html")))
+    blocked = {r.url for r in found.where("verdict = 'block'").collect()}
+    assert blocked == {url for url, page in rows if page == bad and url and "example" not in url}
