@@ -30,6 +30,7 @@ from tablekit.sources.tables import read_input
 
 SHARD_WORDS = 1 << 20  # words indexed together
 PART_BYTES = 8 << 20  # bytes of text for each part of the phrases
+PARTS = 64  # of a language's phrases, when the best are sought
 PACKED = "lang string, part int, phrases string, counts binary"
 
 _SPACE = np.isin(np.arange(256), [0x20, 0x09])
@@ -210,14 +211,15 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     return rows.groupBy("lang", "part").applyInArrow(_added_up(least), "lang string, phrase string, count long")
 
 
-def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50) -> DataFrame:
+def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50, best: int | None = None) -> DataFrame:
     """Phrases of 2 to ``longest`` words with ``a`` >= ``least`` occurrences, scored at their
     weakest cut: ``score`` is 1,000,000 a² / (l r), rounded down, where ``l`` and ``r`` count
     the parts left and right of the cut, and ``n`` all words of the language.
 
     A phrase is left out if a longer one that holds it makes up ``covered`` percent of its
     occurrences. See ``phrase_counts`` for words, nulls and repeated rows. All arithmetic is
-    exact.
+    exact. With ``best``, only so many of each language are returned, with their ``rank``: by
+    falling score, then occurrences, then by name.
     """
     counts = settled(phrase_counts(docs, longest, least))
     candidates = counts.where(F.contains("phrase", F.lit(" "))).select(
@@ -238,13 +240,18 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
         lambda at: F.array_join(F.slice("words", at, F.col("size")), " "))).alias("phrase"))
     longer = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     totals = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
-    return (weakest.join(longer, ["lang", "phrase"], "left")
-            .where(F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("a")))
-            .join(totals, "lang").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
+    found = (weakest.join(longer, ["lang", "phrase"], "left")
+             .where(F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("a")))
+             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
+    ranks = []
+    if best is not None:
+        # First within parts of a language, so that no task sees all its phrases.
+        order, ranks = [F.desc("score"), F.desc("a"), F.asc("phrase")], ["rank"]
+        parts = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+        found = settled(top_n_per_group(top_n_per_group(parts, ["lang", "part"], order, best), ["lang"], order, best))
+    return found.join(totals, "lang").select("lang", *ranks, "phrase", "a", "l", "r", "n", "score")
 
 
 def leading_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
-    docs = read_input(spark, root, "documents", ["text", "lang"])
-    best = top_n_per_group(collocations(docs), ["lang"], [F.desc("score"), F.desc("a"), F.asc("phrase")], 2000)
-    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return collocations(read_input(spark, root, "documents", ["text", "lang"]), best=2000)
