@@ -101,8 +101,7 @@ def response_times(messages: DataFrame) -> DataFrame:
 
 
 def conversations(messages: DataFrame, orders: DataFrame, adjacent: bool = False) -> DataFrame:
-    """One summary row per order (per order and city when the order table gives
-    several cities).
+    """One summary row per order, with the alphabetically first of its known cities.
 
     Default: the delay runs from the first message to the first message by a
     different sender, in whole seconds, and counts include every message; all
@@ -117,7 +116,7 @@ def conversations(messages: DataFrame, orders: DataFrame, adjacent: bool = False
     else:
         per_order = _order_summary(per_sender(messages))
         delay = seconds_between(F.col("first.t"), F.col("response_time")).cast("long")
-    cities = orders.select("order_id", "city_code").distinct()
+    cities = orders.groupBy("order_id").agg(F.min("city_code").alias("city_code"))
     return (per_order.join(cities, "order_id", "left")
             .select("order_id", "city_code", "first_courier_time", "first_customer_time",
                     F.col("courier_messages").cast("long").alias("courier_messages"),
@@ -151,7 +150,7 @@ def response_by_city(messages: DataFrame, orders: DataFrame) -> DataFrame:
     exact median of the whole-second response delay. The median ranks delays
     over balanced ranges, so one large city is not gathered in one task."""
     from tablekit.operators.ordered import exact_quantiles_by
-    cities = orders.select("order_id", "city_code").distinct()
+    cities = orders.groupBy("order_id").agg(F.min("city_code").alias("city_code"))
     delays = response_times(messages).join(cities, "order_id", "left").select("city_code", "response_seconds")
     stats = delays.groupBy("city_code").agg(F.count(F.lit(1)).alias("answered_orders"),
                                             F.avg("response_seconds").alias("mean_response_seconds"))

@@ -12,7 +12,7 @@ per_order AS (
          (array_agg(m.order_stage ORDER BY m.message_sent_time DESC, m."index" DESC))[1] AS last_message_order_stage,
          min(m.message_sent_time) FILTER (WHERE m.from_id <> f.f.from_id) AS response_time
   FROM chat_messages m JOIN firsts f USING (order_id) GROUP BY m.order_id),
-cities AS (SELECT DISTINCT order_id, city_code FROM chat_orders)
+cities AS (SELECT order_id, min(city_code) AS city_code FROM chat_orders GROUP BY 1)
 SELECT p.order_id, c.city_code, first_courier_time, first_customer_time, courier_messages, customer_messages,
        CASE WHEN f.from_id = f.customer_id THEN 'customer' ELSE 'courier' END AS first_message_by,
        f.t AS conversation_started_at,
