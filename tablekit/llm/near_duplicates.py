@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.shared import settled, stored
@@ -31,6 +31,7 @@ WIDTH = 5  # words in a run
 KEYS = 16  # in each of the two collections
 HASHES = 3  # in a key
 COUNTS = 256  # parts of the hash range, for each of which a set's runs are counted
+SIZE_CLASSES = 20  # for sizes that differ by a factor of e
 SIMILARITY = 75  # least percentage of common runs among all runs of two documents
 
 _NO_ID = (1 << 63) - 1  # stands for a missing doc_id and sorts last
@@ -175,14 +176,16 @@ def components(links: DataFrame) -> DataFrame:
     turn = 0
     while not edges.isEmpty():
         if turn == 0:
-            near, own = edges.join(edges.groupBy("two").agg(F.count(F.lit(1)).alias("n")), "two"), F.count(F.lit(1))
+            # Spark splits the links of a frequent node in a join with stored rows only.
+            degrees = stored(edges.groupBy("two").agg(F.count(F.lit(1)).alias("n")), "degrees")
+            near, own = edges.join(degrees, "two"), F.count(F.lit(1))
         else:
             near, own = edges.withColumn("n", F.lit(0)), F.first(F.lit(0))
         other = F.struct((-F.col("n")).cast("long").alias("n"), F.xxhash64(F.lit(turn), "two").alias("h"))
         itself = F.struct((-F.col("own")).cast("long").alias("n"), F.xxhash64(F.lit(turn), "one").alias("h"))
-        chosen = settled(near.groupBy("one").agg(F.min(other).alias("least"), F.min_by("two", other).alias("to"),
-                                                 own.alias("own"))
-                         .where(F.col("least") < itself).select("one", "to"))
+        chosen = stored(near.groupBy("one").agg(F.min(other).alias("least"), F.min_by("two", other).alias("to"),
+                                                own.alias("own"))
+                        .where(F.col("least") < itself).select("one", "to"), "chosen")
         renamed = chosen.withColumnRenamed("one", "component")
         labels = settled(labels.join(renamed, "component", "left")
                          .select("node", F.coalesce("to", "component").alias("component")))
@@ -248,17 +251,43 @@ def _open_pairs(rarest: DataFrame, labels: DataFrame, similarity: int, all_pairs
                                                   F.min(F.struct("least.*", "component")).alias("least"))
                          .where("parts > 1").drop("parts"))
     members = stored(known.join(mixed_runs, "run").select("run", "node", "size", "rest", "component", "main", "least"), "members")
-    one = members.select("run", *[F.col(c).alias(f"{c}1") for c in ("node", "size", "rest", "component")], "main", "least")
     if all_pairs:
-        # Nodes of a run's largest component only meet those of the others.
-        two = members.where("component != main").select("run", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "rest", "component")])
-        pairs = one.join(two, "run").where((F.col("component1") == F.col("main")) | (F.col("node1") < F.col("node2")))
-    else:
-        pairs = one.select("*", *[F.col(f"least.{c}").alias(f"{c}2") for c in ("node", "size", "rest", "component")])
-    low, high = F.least("size1", "size2"), F.greatest("size1", "size2")
-    enough = similarity * (low + high) <= (100 + similarity) * F.least("rest1", "rest2")
-    return (pairs.where((F.col("component1") != F.col("component2")) & (100 * low >= similarity * high) & enough)
-            .select(F.least("node1", "node2").alias("one"), F.greatest("node1", "node2").alias("two")).distinct())
+        return _pairs_by_size(members, similarity)
+    size, rest = F.col("least.size"), F.least("rest", "least.rest")
+    low, high = F.least("size", size), F.greatest("size", size)
+    enough = similarity * (low + high) <= (100 + similarity) * rest
+    return (members.where((F.col("component") != F.col("least.component")) & (100 * low >= similarity * high) & enough)
+            .select(F.least("node", "least.node").alias("one"), F.greatest("node", "least.node").alias("two")).distinct())
+
+
+def _pairs_by_size(members: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of the nodes of a run, in different components, whose sizes allow a link.
+
+    The smaller set of a pair names the sizes that its partner may have: two sets are only
+    linked if ``rest`` covers enough of both. Sizes are joined by classes, so the nodes of
+    a frequent run meet few others. Those of its largest ``main`` component do not meet
+    each other.
+    """
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) * SIZE_CLASSES)
+
+    in_main = F.col("component") == F.col("main")
+    most = F.least(F.floor((100 + similarity) * F.col("rest") / similarity) - F.col("size"),
+                   F.floor(100 * F.col("size") / similarity))
+    smaller = (members.withColumn("most", most).where("most >= size")
+               .withColumn("class", F.explode(F.sequence(size_class(F.col("size")), size_class(F.col("most")))))
+               .withColumn("with_main", F.explode(F.when(in_main, F.array(F.lit(False)))
+                                                  .otherwise(F.array(F.lit(False), F.lit(True)))))
+               .select("run", "class", "with_main", F.col("node").alias("one"), F.col("size").alias("size1"), "most",
+                       F.col("component").alias("component1")))
+    larger = members.select("run", size_class(F.col("size")).alias("class"), in_main.alias("with_main"),
+                            F.col("node").alias("two"), F.col("size").alias("size2"), "rest",
+                            F.col("component").alias("component2"))
+    in_order = (F.col("size1") < F.col("size2")) | ((F.col("size1") == F.col("size2")) & (F.col("one") < F.col("two")))
+    return (smaller.join(larger, ["run", "class", "with_main"])
+            .where(in_order & (F.col("component1") != F.col("component2")) & (F.col("size2") <= F.col("most"))
+                   & (similarity * (F.col("size1") + F.col("size2")) <= (100 + similarity) * F.col("rest")))
+            .select(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct())
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
