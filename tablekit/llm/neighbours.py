@@ -3,12 +3,15 @@
 A block of vectors is indexed by its projections on a number of random directions, each
 a sorted array. For a query, a window around the query's own projection is opened in
 every array, and a vector's collisions are the windows it lies in: the nearer, the more.
-All windows widen together until enough vectors collide in enough arrays; their
-distances are then computed. No hash table is built for any particular radius.
+The windows of a query widen together until enough vectors collide in enough arrays; the
+distances of those that collide most often are then computed. No hash table is built for any particular radius. The first
+width is estimated from a few queries, so that most need no second one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,11 +19,14 @@ from pyspark.sql import functions as F
 
 from tablekit.sources.tables import read_input
 
-DIRECTIONS = 128
-COLLISIONS = 0.7  # share of the arrays in which a vector must collide
-VERIFIED = 0.2  # least share of a block whose distances are computed
+DIRECTIONS = 64  # at most 255
+COLLISIONS = 0.7  # least share of the arrays in which a vector must collide
+USUAL = 0.8  # that share at the first width, for half of the queries
+VERIFIED = 0.08  # least share of a block whose distances are computed
 BLOCK = 8192  # vectors indexed together
 QUERY_BLOCK = 2048  # queries that one task puts to a block
+AT_ONCE = 1 << 18  # pairs of a query and a vector whose collisions are counted together
+TRIED = 9, 1000  # queries and vectors from which the first width is estimated
 
 
 def directions(size: int, count: int = DIRECTIONS, seed: int = 0) -> np.ndarray:
@@ -36,33 +42,63 @@ class Index:
     def __init__(self, vectors: np.ndarray, verified: float = VERIFIED, collisions: float = COLLISIONS):
         self.vectors = vectors
         self._axes = directions(vectors.shape[1])
-        projected = np.ascontiguousarray((vectors @ self._axes).T)
-        self._order = np.argsort(projected, axis=1).astype(np.int32)
-        self._sorted = np.take_along_axis(projected, self._order, axis=1)
-        self._width = max(float(projected.std()), 1e-12) / 2
+        self._projected = np.ascontiguousarray((vectors @ self._axes).T)
+        order = np.argsort(self._projected, axis=1)
+        self._sorted = np.take_along_axis(self._projected, order, axis=1)
+        # Each vector's place in every array: it lies in a window if its place does.
+        self._places = np.empty(order.shape, dtype=np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self._places, order, np.arange(len(vectors), dtype=self._places.dtype)[None], axis=1)
         self._enough = int(verified * len(vectors))
-        self._needed = int(collisions * len(self._order))
-
-    def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
-        """Places of the vectors that collide with the query often enough: at least
-        ``least`` and the verified share, or all vectors if there are no more."""
+        self._needed = int(collisions * len(order))
+
+    def _first_width(self, centres: np.ndarray, wanted: int) -> float:
+        """The width at which the wanted number of vectors collides in the usual share of
+        the arrays, for half of a few queries."""
+        usual = int(USUAL * len(self._sorted)) - 1
+        some = self._projected[:, ::-(-len(self.vectors) // TRIED[1])]
+        place, widths = wanted * some.shape[1] // len(self.vectors), []
+        for centre in centres[np.linspace(0, len(centres) - 1, min(TRIED[0], len(centres))).astype(int)]:
+            each = np.partition(np.abs(some - centre[:, None]), usual, axis=0)[usual]
+            widths.append(np.partition(each, place)[place])
+        return max(float(np.median(widths)), 1e-12)
+
+    def _collisions(self, centres: np.ndarray, width: float) -> np.ndarray:
+        """In how many arrays each vector lies in the window around each query."""
+        begin, end = (np.array([np.searchsorted(line, at, side=side) for line, at in zip(self._sorted, ends.T)])
+                      .astype(self._places.dtype) for side, ends in (("left", centres - width), ("right", centres + width)))
+        counts = np.zeros((len(centres), len(self.vectors)), dtype=np.uint8)
+        for places, first, length in zip(self._places, begin, end - begin):
+            # Places before the window wrap around to large numbers.
+            counts += (places - first[:, None]) < length[:, None]
+        return counts
+
+    def candidates(self, queries: np.ndarray, least: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query, its number and the places of the vectors that collide with it
+        most often: at least its ``least`` and the verified share, with all that collide
+        as often as the last of them, or all vectors if there are no more."""
         wanted = self._enough + least
-        if wanted >= len(self.vectors):
-            return np.arange(len(self.vectors))
-        counts, width = np.zeros(len(self.vectors), dtype=np.int16), self._width
-        centre = query @ self._axes
-        begin = end = np.array([np.searchsorted(line, at) for line, at in zip(self._sorted, centre)])
-        while True:
-            wider = [(np.searchsorted(line, at - width), np.searchsorted(line, at + width, side="right"))
-                     for line, at in zip(self._sorted, centre)]
-            for order, old_begin, old_end, (new_begin, new_end) in zip(self._order, begin, end, wider):
-                counts[order[new_begin:old_begin]] += 1
-                counts[order[old_end:new_end]] += 1
-            found = np.flatnonzero(counts >= self._needed)
-            if len(found) >= wanted:
-                return found
-            begin, end = np.array(wider).T
-            width *= 1.3
+        everything = wanted >= len(self.vectors)
+        for query in np.flatnonzero(everything):
+            yield query, np.arange(len(self.vectors))
+        open_queries = np.flatnonzero(~everything)
+        if not len(open_queries):
+            return
+        centres, step = queries @ self._axes, 1.1
+        at_once = max(AT_ONCE // len(self.vectors), 1)
+        width = self._first_width(centres[open_queries], int(np.median(wanted[open_queries])))
+        while len(open_queries):
+            left = []
+            for at in range(0, len(open_queries), at_once):
+                some = open_queries[at:at + at_once]
+                for query, counts in zip(some, self._collisions(centres[some], width)):
+                    as_often = np.cumsum(np.bincount(counts, minlength=len(self._sorted) + 1)[::-1])[::-1]
+                    threshold = np.flatnonzero(as_often >= wanted[query])[-1]
+                    if threshold >= self._needed:
+                        yield query, np.flatnonzero(counts >= threshold)
+                    else:
+                        left.append(query)
+            # Few queries are left after some small steps; those far from all vectors need large ones.
+            open_queries, width, step = np.array(left, dtype=int), width * step, step ** 1.5
 
 
 def _matrix(table: pa.Table, size: int) -> np.ndarray:
@@ -107,12 +143,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             matrix, ids = _matrix(rows, size), rows.column("vec_id").to_numpy()
             _, once = np.unique(np.column_stack([ids.view(np.float64), matrix]).view(f"V{8 * (size + 1)}"), return_index=True)
             index, ids = Index(matrix[once]), ids[once]
-            for own, query in zip(asked.column("vec_id").to_pylist(), _matrix(asked, size)):
-                near = index.candidates(query, k + int((ids == own).sum()))
-                near = near[ids[near] != own]
-                score = np.sqrt(((index.vectors[near] - query) ** 2).sum(axis=1))
+            own, queries = asked.column("vec_id").to_numpy(), _matrix(asked, size)
+            in_order = np.sort(ids)
+            repeats = np.searchsorted(in_order, own, side="right") - np.searchsorted(in_order, own)
+            for query, near in index.candidates(queries, k + repeats):
+                near = near[ids[near] != own[query]]
+                score = np.sqrt(((index.vectors[near] - queries[query]) ** 2).sum(axis=1))
+                if len(near) > k:
+                    close = score <= np.partition(score, k - 1)[k - 1]
+                    near, score = near[close], score[close]
                 best = np.lexsort((ids[near], score))[:k]
-                found["query_id"] += [own] * len(best)
+                found["query_id"] += [int(own[query])] * len(best)
                 found["vec_id"] += ids[near][best].tolist()
                 found["score"] += score[best].tolist()
         return pa.table(found, schema=pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
