@@ -37,11 +37,11 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the lines that ten or more different texts share. Those of which no
-    word is left go; ``n_chars`` counts what remains. Copies of a text count once: they are
+    word is left go; ``n_chars``, where there is one, counts what remains. Copies of a text count once: they are
     left to the next stage, which keeps one of them."""
-    used = ("doc_id", "text", "n_chars")
+    used = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
     left = line_dedup.drop_shared_lines(apart(docs, *used), copies_as_one=True).where(F.col("text").rlike(source_mix.WORD))
-    return together(left.withColumn("n_chars", F.char_length("text").cast("long")), docs, *used)
+    return together(left.withColumns({c: F.char_length("text").cast("long") for c in used[2:]}), docs, *used)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
