@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tablekit.llm.shared import stored
 from tablekit.llm.words import Words, row_slices, text_buffer
 from tablekit.sources.tables import read_input
 
@@ -178,9 +179,19 @@ def ablations(entries: DataFrame, policies: Mapping[str, Sequence[str]] = POLICI
                  F.sum(F.when(alone, F.col("words")).otherwise(0)).alias("regained_words")))
 
 
+def stored_ledger(docs: DataFrame) -> DataFrame:
+    """``doc_id``, measures and failure bits of every text, written to the shared folder.
+    Policies and their ablations are read off it; the texts are not needed again."""
+    return stored(ledger(measure(docs, keep=["doc_id"])), "quality-ledger")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures, failure bits and verdict of every document."""
-    docs = read_input(spark, root, "documents", ["doc_id", "text"])
-    entries = ledger(measure(docs, keep=["doc_id"]))
+    entries = stored_ledger(read_input(spark, root, "documents", ["doc_id", "text"]))
     return entries.select("doc_id", *MEASURES[:5], (~passes("base")).alias("base_failed"),
                           passes("v1").alias("kept"), "failed_rules")
+
+
+def rule_ablations(spark: SparkSession, root: str) -> DataFrame:
+    """What each rule of each policy rejects, and what it alone rejects, of all documents."""
+    return ablations(stored_ledger(read_input(spark, root, "documents", ["doc_id", "text"])))

@@ -105,6 +105,31 @@ def test_ablations_tell_what_a_rule_alone_rejects(docs):
     assert rows["few_words"]["failed_documents"] == entries.where("n_words < 20").count()
 
 
+def test_ledger_jobs_equal_plain_counting(spark, sf_small):
+    """Policies and ablations of a whole table, against the rules in plain Python."""
+    judged = [r.asDict() for r in quality_ledger.document_quality(spark, sf_small).collect()]
+    texts = dict(spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").collect())
+    assert len(judged) == len(texts)
+    want = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for row in judged:
+        text, n = texts[row["doc_id"]] or "", row["n_words"]
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        letters = [c for c in text if c.isascii() and c.isalpha()]
+        fails = {"few_words": n < 20, "repeated_runs": 100 * row["n_repeat_words"] > 30 * n,
+                 "many_symbols": 10 * row["n_symbols"] > 2 * n,
+                 "repeated_lines": len(lines) >= 4 and 100 * (len(lines) - len(set(lines))) > 50 * len(lines),
+                 "mostly_capitals": len(letters) >= 20 and 100 * sum(c.isupper() for c in letters) > 60 * len(letters),
+                 "short_words": 10 * row["word_chars"] < 15 * n, "long_words": row["word_chars"] > 30 * n}
+        for policy, rules in quality_ledger.POLICIES.items():
+            failed = [rule for rule in rules if fails[rule]]
+            assert row["base_failed" if policy == "base" else "kept"] == (bool(failed) == (policy == "base"))
+            for rule in rules:
+                alone = failed == [rule]
+                found = want[policy, rule]
+                found[:] = [a + b for a, b in zip(found, (rule in failed, n * (rule in failed), alone, n * alone))]
+    assert {(r[0], r[1]): list(r[2:]) for r in quality_ledger.rule_ablations(spark, sf_small).collect()} == want
+
+
 def test_lines_of_many_documents_go(docs, empty):
     got = collections.Counter((r.doc_id, r.text, r.n_dropped) for r in line_dedup.drop_shared_lines(docs, 10).collect())
     def key(line):
