@@ -23,6 +23,7 @@ DIRECTIONS = 64  # at most 255
 COLLISIONS = 0.7  # least share of the arrays in which a vector must collide
 USUAL = 0.8  # that share at the first width, for half of the queries
 VERIFIED = 0.08  # least share of a block whose distances are computed
+ALSO_VERIFIED = 250  # vectors beside that share
 BLOCK = 8192  # vectors indexed together
 QUERY_BLOCK = 2048  # queries that one task puts to a block
 AT_ONCE = 1 << 18  # pairs of a query and a vector whose collisions are counted together
@@ -48,7 +49,7 @@ class Index:
         # Each vector's place in every array: it lies in a window if its place does.
         self._places = np.empty(order.shape, dtype=np.min_scalar_type(len(vectors)))
         np.put_along_axis(self._places, order, np.arange(len(vectors), dtype=self._places.dtype)[None], axis=1)
-        self._enough = int(verified * len(vectors))
+        self._enough = int(verified * len(vectors)) + ALSO_VERIFIED
         self._needed = int(collisions * len(order))
 
     def _first_width(self, centres: np.ndarray, wanted: int) -> float:
@@ -74,7 +75,7 @@ class Index:
 
     def candidates(self, queries: np.ndarray, least: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each query, its number and the places of the vectors that collide with it
-        most often: at least its ``least`` and the verified share, with all that collide
+        most often: at least its ``least`` and what is verified in any case, with all that collide
         as often as the last of them, or all vectors if there are no more."""
         wanted = self._enough + least
         everything = wanted >= len(self.vectors)
