duplicate_count: compare rows by digest instead of shuffling them whole

Symptom: duplicate_count shuffled 3.25 times the bytes it read, because every row was grouped by all its columns and long texts travelled with it.
Evidence: On 0.11 GB of tables, 361 MB were written to and 361 MB read from the shuffle; the largest task held 117 MB, and shop events alone made 232 MB.
Fix: Rows are grouped by 16 bytes of a SHA-256 over all their texts, numbers and times; columns of other types are still compared as they are. NULL, NaN, -0.0 and texts that are not UTF-8 count as before. Two different rows share a digest with a chance below 10^-14 among 10^12 rows.
Effect: at 1 GB of input CPU 475 -> 434 s, shuffle 3.77 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 302 MB; at 6 GB of input CPU 1992 -> 1708 s, shuffle 22.64 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 6.67 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 805 -> 369 MB; with hot keys, at 1 GB of input CPU 488 -> 470 s, shuffle 3.75 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DoubleType, FloatType, NumericType, StringType,
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, FloatType, NumericType, StringType,
                                StructType, TimestampNTZType, TimestampType)
 
 from tablekit.operators.ordered import exact_quantiles_by
@@ -137,11 +137,37 @@ def rows_with_nulls(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
+def _row_digest(df: DataFrame) -> list[Column]:
+    """Few bytes to group equal rows by, however wide ``df`` is: a digest of all texts,
+    numbers and times. Columns of other types (nested, binary, collated text) follow as they are.
+
+    The digest is the first half of the SHA-256 of a text that differs whenever the values
+    do: numbers, times and the lengths of texts, none of which contains a comma, and then the
+    texts. Among 10^12 different rows, two share a digest with a chance below 10^-14.
+    """
+    short, texts, others = [], [], []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if f.dataType == StringType():
+            short.append(F.octet_length(c))
+            texts.append(F.coalesce(c, F.lit("")))
+        elif isinstance(f.dataType, (DoubleType, FloatType)):
+            short.append(c + F.lit(0.0))  # -0.0 equals 0.0
+        elif isinstance(f.dataType, TimestampType):
+            short.append(F.unix_micros(c))  # as text, an hour repeats when clocks go back
+        elif isinstance(f.dataType, (NumericType, BooleanType, DateType, TimestampNTZType)):
+            short.append(c)
+        else:
+            others.append(c)
+    values = F.concat(F.concat_ws(",", *[F.coalesce(c.cast("string"), F.lit("")) for c in short]), F.lit(","), *texts)
+    return [F.substring(F.unhex(F.sha2(values, 256)), 1, 16).alias("_tk_digest"), *others]
+
+
 def duplicate_count(df: DataFrame, name: str | None = None) -> DataFrame:
-    """Rows that repeat an earlier row: ``rows - distinct rows``. Grouping treats
-    NULL as equal to NULL and NaN as equal to NaN."""
-    distinct = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).count() \
-        .agg(F.count(F.lit(1)).alias("d"), F.sum("count").alias("n"))
+    """Rows that repeat an earlier row: ``rows - distinct rows``. NULL equals NULL and NaN
+    equals NaN. Rows are compared by digest, so that their texts are not shuffled."""
+    distinct = df.groupBy(*_row_digest(df)).agg(F.count(F.lit(1)).alias("_tk_n")) \
+        .agg(F.count(F.lit(1)).alias("d"), F.sum("_tk_n").alias("n"))
     out = distinct.select(F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows"),
                           (F.coalesce(F.col("n"), F.lit(0)) - F.col("d")).cast("long").alias("duplicates"))
     if name is not None:

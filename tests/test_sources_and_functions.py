@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +112,43 @@ def test_reshape_operators(spark):
     assert trim_above_percentile(prices, "p", 0.95, exact=True).count() == 94
 
 
+def test_repeated_rows_are_found_without_shuffling_texts(spark):
+    # Odd rows made up for the test; in each group, only rows equal in every column repeat.
+    schema = "a string, b string, x double, y float, n int, t timestamp, l timestamp_ntz, d date, f boolean, m decimal(20,3), z binary, p struct<q:string,r:string>"
+    hour = dt.datetime(2024, 10, 27, 1, 30)
+    base = {"a": "ab", "b": "c", "x": 0.0, "y": 1.5, "n": 1, "t": hour, "l": hour, "d": hour.date(), "f": True,
+            "m": decimal.Decimal("1.500"), "z": bytearray(b"\xff"), "p": ("u", None)}
+    changes = [{}, {"x": -0.0}, {"a": "a", "b": "bc"}, {"a": "abc", "b": ""}, {"a": "abc", "b": None}, {"a": None, "b": "abc"},
+               {"a": "", "b": "1,ab"}, {"x": None}, {"x": float("nan")}, {"x": float("nan")}, {"x": 5e-324}, {"y": None}, {"n": None},
+               {"n": 11}, {"t": hour + dt.timedelta(microseconds=1)}, {"l": hour + dt.timedelta(microseconds=1)}, {"l": None}, {"d": None},
+               {"f": False}, {"f": None}, {"m": decimal.Decimal("1.501")}, {"z": bytearray(b"\xfe")}, {"p": (None, "u")},
+               dict.fromkeys(base), dict.fromkeys(base)]
+    df = spark.createDataFrame([tuple((base | change).values()) for change in changes], schema)
+    assert tuple(duplicate_count(df, "odd").first()) == ("odd", len(changes), 3)
+    assert df.distinct().count() == len(changes) - 3
+    assert tuple(duplicate_count(df.where("false")).first()) == (0, 0)
+    texts = df.select("a", "b", "n")
+    plan = duplicate_count(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan and not re.search(r"hashpartitioning\([^)]*\b[abn]#", plan)
+
+
+def test_repeated_rows_in_texts_that_are_not_utf8(spark):
+    # Latin-1 bytes in text columns, made up for the test.
+    names = spark.createDataFrame([(b"caf\xe9",), (b"caf\xe8",), (b"caf\xe9",)], "raw binary").select(F.col("raw").cast("string").alias("odd.name"))
+    assert duplicate_count(names).first().duplicates == 1
+
+
+def test_hour_repeated_when_clocks_go_back_is_two_times(spark):
+    times = spark.sql("SELECT timestamp_seconds(s) AS t FROM VALUES (1729989000), (1729992600), (1729992600) AS v(s)")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert times.select(F.count_distinct(F.col("t").cast("string")).alias("n")).first().n == 1
+        assert duplicate_count(times).first().duplicates == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_quality_checks(spark):
     df = spark.createDataFrame([(1, None, float("nan")), (1, None, float("nan")), (2, "b", 1.0)],
                                "a int, b string, c double")
