txn_customer_scores: total the purchases once, not once more for the result

Symptom: txn_customer_scores read and shuffled all purchases twice: to find the values at which each score begins, and again to return the scored customers.
Evidence: With 703,500 purchases, two stages each read all of them and wrote 17 MB; in all, 50 MB were written to and 51 MB read from the shuffle, at 1098 CPU seconds a GB.
Fix: The totals, one row per customer, are kept in the shared checkpoint folder, and both steps read them there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 376 -> 295 s, shuffle 0.52 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.09 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 959 -> 599 s, shuffle 3.22 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.48 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 341 -> 271 s, shuffle 0.45 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.09 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions import (age_by_anniversary, age_years, money, parse_date,
                                 parse_date_or_null, round_half_up)
-from tablekit.operators.ordered import with_position, with_scores
+from tablekit.operators.ordered import held_rows, with_position, with_scores
 from tablekit.operators.quality import describe_temporal as _describe_temporal
 from tablekit.operators.quality import describe_text as _describe_text
 from tablekit.operators.quality import require
@@ -239,7 +239,8 @@ def customer_scores(txn: DataFrame) -> DataFrame:
     customers = txn.groupBy("customer_id").agg(
         F.max("transaction_date").alias("last_purchase"), F.count_distinct("transaction_date").alias("visits"),
         round_half_up(F.sum(money("amount_spent"))).alias("total_spent"))
-    return with_scores(customers, {"recency_score": "last_purchase", "visits_score": "visits", "spend_score": "total_spent"})
+    # Scoring reads the customers twice, to find where each score begins and to assign it.
+    return with_scores(held_rows(customers), {"recency_score": "last_purchase", "visits_score": "visits", "spend_score": "total_spent"})
 
 
 def txn_customer_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -257,3 +257,16 @@ def test_month_end_window_keeps_only_midnight(spark):
         "machine_id string, date timestamp_ntz, maintenance_type string, notes string")
     rows = machines.alarm_maintenance(readings, maintenance).collect()
     assert [r.machine_id for r in rows] == ["M1"]
+
+
+def test_customer_scores_read_totals_that_were_computed_once(spark):
+    # Purchases made up for the test: a missing customer, dates and amounts, and a repeated row.
+    day = dt.date(2024, 1, 1)
+    rows = [(1, day, 1.5), (1, day, 1.5), (1, dt.date(2024, 1, 3), None), (2, day, 2.005), (2, None, 4.0),
+            (3, None, None), (None, dt.date(2024, 1, 2), 0.1), (None, dt.date(2024, 1, 2), 0.2)]
+    purchases = spark.createDataFrame(rows, "customer_id long, transaction_date date, amount_spent double").repartition(3)
+    scored = transactions.customer_scores(purchases)
+    assert {tuple(r) for r in scored.collect()} == {
+        (1, dt.date(2024, 1, 3), 2, 3.0, 4, 4, 2), (2, day, 1, 6.01, 1, 2, 4),
+        (3, None, 0, None, None, 1, None), (None, dt.date(2024, 1, 2), 1, 0.3, 2, 2, 1)}
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
