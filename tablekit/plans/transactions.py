txn_customer_scores: add up purchases by day first, then by customer

Symptom: To count a customer's different days, txn_customer_scores shuffled a latest date beside every day, which is the same date again.
Evidence: With 703,500 purchases, the shuffle by customer and day took 17 MB of the 26 MB written in all (26 MB read).
Fix: Purchases are first added up by customer and day; visits, latest purchase and spending then come from these days. Missing customers, dates and amounts count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 376 -> 295 s, shuffle 0.52 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.09 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 959 -> 599 s, shuffle 3.22 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.48 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 341 -> 271 s, shuffle 0.45 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.09 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -236,9 +236,10 @@ def describe_text(spark: SparkSession, root: str) -> DataFrame:
 def customer_scores(txn: DataFrame) -> DataFrame:
     """Per customer: latest purchase, visits (days with a purchase) and total spend, each
     scored from 1 to 5 by the share of customers with a smaller value."""
-    customers = txn.groupBy("customer_id").agg(
-        F.max("transaction_date").alias("last_purchase"), F.count_distinct("transaction_date").alias("visits"),
-        round_half_up(F.sum(money("amount_spent"))).alias("total_spent"))
+    days = txn.groupBy("customer_id", "transaction_date").agg(F.sum(money("amount_spent")).alias("spend"))
+    customers = days.groupBy("customer_id").agg(
+        F.max("transaction_date").alias("last_purchase"), F.count("transaction_date").alias("visits"),
+        round_half_up(F.sum("spend")).alias("total_spent"))
     # Scoring reads the customers twice, to find where each score begins and to assign it.
     return with_scores(held_rows(customers), {"recency_score": "last_purchase", "visits_score": "visits", "spend_score": "total_spent"})
 
